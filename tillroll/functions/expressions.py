@@ -105,7 +105,7 @@ def format_decimal_comma(value: Column) -> Column:
     Rounding is half-even on the exact binary value of the double, so 0.25
     gives ``0,2`` and 0.35 gives ``0,3``.
     """
-    return F.replace(F.format_number(value, "0.0"), F.lit("."), F.lit(","))
+    return F.replace(F.call_function("format_number", value, F.lit("0.0")), F.lit("."), F.lit(","))
 
 
 def keyed_uniform(seed: int, *keys: Column) -> Column:
