@@ -41,6 +41,17 @@ def percent_of(part: Column, total: Column) -> Column:
     return F.when((total_cents != 0) & in_range, value.cast("decimal(12,2)"))
 
 
+def money_sum(amount: Column) -> Column:
+    """Sum of a ``decimal(18,2)`` amount as ``decimal(28,2)``, added up as integer cents.
+
+    A long sum runs as primitive generated code; a ``decimal(28,2)`` buffer
+    needs arbitrary-precision objects per group.  Exact for two-decimal
+    amounts; an overflow of the long raises under ANSI mode.
+    """
+    cents = F.sum((amount * 100).cast("long"))
+    return (cents.cast("decimal(28,0)") / 100).cast("decimal(28,2)")
+
+
 def trimmed_type(event_type: Column) -> Column:
     """Door event type without trailing blanks (the stored type is ``CHAR(2)``-like)."""
     return F.rtrim(event_type)

@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.expressions import money_sum
 from tillroll.operators.baskets import item_counts, pair_counts, receipt_baskets
 from tillroll.operators.graph import connected_components
 from tillroll.sources.tables import read_table
@@ -33,11 +34,11 @@ def _basket_split(
     is_other = name.isNotNull() & ~is_a & ~is_b
     period_cols = {"sales_year": F.year("sales_date"), "month": F.month("sales_date")}
     per_period = sales.groupBy("check_num", *[period_cols[p].alias(p) for p in periods]).agg(
-        F.sum(F.when(is_a, F.col("s_sum"))).alias("a_sum"),
+        money_sum(F.when(is_a, F.col("s_sum"))).alias("a_sum"),
         F.count_if(is_a).alias("a_lines"),
-        F.sum(F.when(is_b, F.col("s_sum"))).alias("b_sum"),
+        money_sum(F.when(is_b, F.col("s_sum"))).alias("b_sum"),
         F.count_if(is_b).alias("b_lines"),
-        F.sum(F.when(is_other, F.col("s_sum"))).alias("other_sum"),
+        money_sum(F.when(is_other, F.col("s_sum"))).alias("other_sum"),
     )
     per_receipt = per_period.groupBy("check_num").agg(
         F.sum("a_lines").alias("n_a"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.expressions import money_sum
 from tillroll.sources.tables import read_table
 
 HORIZON_DAYS = 28
@@ -24,7 +25,7 @@ def daily_store_series(sales: DataFrame, end: F.Column | None = None) -> DataFra
     daily = (
         sales.where(F.col("store_id").isNotNull())
         .groupBy("store_id", "sales_date")
-        .agg(F.coalesce(F.sum("s_sum"), F.lit(0)).cast("double").alias("revenue"))
+        .agg(F.coalesce(money_sum(F.col("s_sum")), F.lit(0)).cast("double").alias("revenue"))
     )
     last = end if end is not None else sales.select(F.max("sales_date")).scalar()
     spans = daily.groupBy("store_id").agg(F.min("sales_date").alias("first"))

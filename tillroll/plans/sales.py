@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import keyed_uniform, percent_of
+from tillroll.functions.expressions import keyed_uniform, money_sum, percent_of
 from tillroll.plans.oracle_sql import pct_sql
 from tillroll.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def region_product_month_totals(sales: DataFrame, shops: DataFrame) -> DataFrame
     """
     lines = lines_with_region(sales, shops, "sales_date", "good_name", "s_sum", "s_count")
     return lines.groupBy("matched", "store_region", _year(), _month(), "good_name").agg(
-        F.sum("s_sum").alias("total_sales"),
+        money_sum(F.col("s_sum")).alias("total_sales"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("s_count").alias("units"),
     )
@@ -112,7 +112,7 @@ def top_products_by_region_as_written(sales: DataFrame, shops: DataFrame, n: int
         lines_with_region(sales, shops, "sales_date", "s_sum")
         .where("matched")
         .groupBy("store_region", _year(), _month())
-        .agg(F.sum("s_sum").alias("month_total"))
+        .agg(money_sum(F.col("s_sum")).alias("month_total"))
         .select("store_region", F.col("sales_year").alias("total_year"), "sales_month", "month_total")
     )
     return ranked.join(month_totals, ["store_region", "sales_month"]).select(
@@ -204,7 +204,7 @@ def top_products_by_region_year(sales: DataFrame, shops: DataFrame, n: int = 5)
     lines = lines_with_region(sales, shops, "sales_date", "good_name", "s_sum").where(
         F.col("matched") & F.col("store_region").isNotNull()
     )
-    agg = lines.groupBy("store_region", _year(), "good_name").agg(F.sum("s_sum").alias("total_sales"))
+    agg = lines.groupBy("store_region", _year(), "good_name").agg(money_sum(F.col("s_sum")).alias("total_sales"))
     region_year = ["store_region", "sales_year"]
     ranked = agg.withColumn(
         "year_total", F.sum("total_sales").over(Window.partitionBy(*region_year))
@@ -222,7 +222,7 @@ def monthly_revenue_by_region(sales: DataFrame, shops: DataFrame) -> DataFrame:
     """Revenue and receipts per region and month, with the share of the region's year."""
     lines = lines_with_region(sales, shops, "check_num", "sales_date", "s_sum").where("matched")
     agg = lines.groupBy("store_region", _year(), _month()).agg(
-        F.sum("s_sum").alias("total_sales"),
+        money_sum(F.col("s_sum")).alias("total_sales"),
         F.countDistinct("check_num").alias("n_receipts"),
     )
     year_total = F.sum("total_sales").over(Window.partitionBy("store_region", "sales_year"))
@@ -239,7 +239,7 @@ def monthly_revenue_by_region(sales: DataFrame, shops: DataFrame) -> DataFrame:
 def region_revenue_year_over_year(sales: DataFrame, shops: DataFrame) -> DataFrame:
     """Monthly regional revenue against the same month one year earlier."""
     lines = lines_with_region(sales, shops, "sales_date", "s_sum").where("matched")
-    agg = lines.groupBy("store_region", _year(), _month()).agg(F.sum("s_sum").alias("total_sales"))
+    agg = lines.groupBy("store_region", _year(), _month()).agg(money_sum(F.col("s_sum")).alias("total_sales"))
     # A frame of exactly one year back on the year value: NULL when that
     # month has no lines, even if an older year has.
     w = Window.partitionBy("store_region", "sales_month").orderBy("sales_year").rangeBetween(-1, -1)
@@ -261,7 +261,7 @@ def store_rank_in_region(sales: DataFrame, shops: DataFrame) -> DataFrame:
     lines = lines_with_region(sales, shops, "sales_date", "s_sum").where(
         F.col("matched") & F.col("store_region").isNotNull()
     )
-    agg = lines.groupBy("store_region", _year(), "store_id").agg(F.sum("s_sum").alias("total_sales"))
+    agg = lines.groupBy("store_region", _year(), "store_id").agg(money_sum(F.col("s_sum")).alias("total_sales"))
     region_year = ["store_region", "sales_year"]
     ranked = agg.withColumn(
         "region_total", F.sum("total_sales").over(Window.partitionBy(*region_year))
@@ -278,11 +278,11 @@ def store_rank_in_region(sales: DataFrame, shops: DataFrame) -> DataFrame:
 def daily_store_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, lines, receipts and returns per store and day."""
     return sales.groupBy("store_id", "sales_date").agg(
-        F.sum("s_sum").alias("total_sales"),
+        money_sum(F.col("s_sum")).alias("total_sales"),
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("check_num").alias("n_receipts"),
         F.coalesce(
-            F.sum(F.when(F.col("s_sum") < 0, F.col("s_sum"))), F.lit(0).cast("decimal(28,2)")
+            money_sum(F.when(F.col("s_sum") < 0, F.col("s_sum"))), F.lit(0).cast("decimal(28,2)")
         ).alias("returns_sum"),
     )
 
@@ -293,7 +293,7 @@ def store_revenue_running_total(sales: DataFrame) -> DataFrame:
     The window runs over the per-day aggregate, so a store's partition holds
     at most one row per calendar day, however many lines it sells.
     """
-    daily = sales.groupBy("store_id", "sales_date").agg(F.sum("s_sum").alias("day_sales"))
+    daily = sales.groupBy("store_id", "sales_date").agg(money_sum(F.col("s_sum")).alias("day_sales"))
     w = Window.partitionBy("store_id").orderBy("sales_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -310,7 +310,7 @@ def returns_by_store_month(sales: DataFrame) -> DataFrame:
     returns = sales.where((F.col("s_sum") < 0) | (F.col("s_count") < 0))
     return returns.groupBy("store_id", _year(), _month()).agg(
         F.count(F.lit(1)).alias("n_returns"),
-        F.sum("s_sum").alias("returned_sum"),
+        money_sum(F.col("s_sum")).alias("returned_sum"),
         F.sum("s_count").cast("long").alias("returned_units"),
     )
 
@@ -324,14 +324,14 @@ def receipt_totals(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("good_name").alias("n_products"),
         F.sum("s_count").cast("long").alias("units"),
-        F.sum("s_sum").alias("total_sales"),
+        money_sum(F.col("s_sum")).alias("total_sales"),
     )
 
 
 def basket_size_histogram(sales: DataFrame) -> DataFrame:
     """Receipts and their revenue by receipt size in lines."""
     receipts = sales.groupBy(*RECEIPT_KEY).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("s_sum").alias("total_sales")
+        F.count(F.lit(1)).alias("n_lines"), money_sum(F.col("s_sum")).alias("total_sales")
     )
     return receipts.groupBy("n_lines").agg(
         F.count(F.lit(1)).alias("n_receipts"),

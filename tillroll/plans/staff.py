@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import ENTRY, EXIT, event_kind, headcount_delta
+from tillroll.functions.expressions import ENTRY, EXIT, event_kind, headcount_delta, money_sum
 from tillroll.sources.tables import read_table
 
 OPENING_HOURS = (9, 21)
@@ -268,7 +268,7 @@ def revenue_per_staff_hour(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Daily store revenue against the hours staff were present."""
     hours = staff_hours_per_store_day(events).select("store_id", "event_date", "staff_hours")
     revenue = sales.groupBy("store_id", F.col("sales_date").alias("event_date")).agg(
-        F.sum("s_sum").alias("total_sales")
+        money_sum(F.col("s_sum")).alias("total_sales")
     )
     return revenue.join(hours, ["store_id", "event_date"]).select(
         "store_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.expressions import ENTRY, EXIT, base_name, event_kind
+from tillroll.functions.expressions import ENTRY, EXIT, base_name, event_kind, money_sum
 from tillroll.plans import catalog, files, loads
 from tillroll.session import run_folder
 from tillroll.sources.sinks import CSV_OPTIONS
@@ -96,7 +96,7 @@ def start_load_receipt_lines(
 def daily_store_revenue_updates(lines: DataFrame) -> DataFrame:
     """Running revenue and lines per store and day of a stream of sales lines."""
     return lines.groupBy("store_id", "sales_date").agg(
-        F.sum("s_sum").alias("total_sales"), F.count(F.lit(1)).alias("n_lines")
+        money_sum(F.col("s_sum")).alias("total_sales"), F.count(F.lit(1)).alias("n_lines")
     )
 
 
