@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.expressions import money_sum
 from tillroll.operators.baskets import item_counts, pair_counts, receipt_baskets
 from tillroll.operators.graph import connected_components
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
 # Default product pair of the basket reports (compared exactly, case and blanks included).
@@ -176,17 +177,21 @@ def frequent_product_sets(sales: DataFrame, min_support: float = 0.001) -> DataF
 
     Uses Spark ML's parallel FP-Growth over the receipt baskets, which counts
     a set only where its subsets are frequent and never enumerates the sets of
-    a receipt.  Receipts without products count in N.
+    a receipt.  Receipts without products count in N.  The baskets and the
+    resulting sets are checkpointed: FP-Growth passes over its input several
+    times and its result is a lazy computation that would otherwise rerun
+    from the fact table for every use.
     """
-    baskets = receipt_baskets(sales).select("items")
+    ensure_checkpoint_dir(sales.sparkSession)
+    baskets = receipt_baskets(sales).select("items").checkpoint()
+    n_receipts = baskets.count()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    n_receipts = baskets.select(F.count(F.lit(1))).scalar()
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),
         F.size("items").alias("size"),
         F.col("freq").alias("n_receipts"),
-        (F.col("freq") / n_receipts).alias("support"),
-    )
+        (F.col("freq") / F.lit(n_receipts)).alias("support"),
+    ).checkpoint()
 
 
 def association_rules(
@@ -221,9 +226,13 @@ def association_rules(
 
 def product_co_purchase_components(sales: DataFrame, min_receipts: int = 20) -> DataFrame:
     """Clusters of products linked by being bought together in enough receipts."""
+    ensure_checkpoint_dir(sales.sparkSession)
     baskets = receipt_baskets(sales)
-    edges = pair_counts(baskets, min_receipts).select(
-        F.col("product_a").alias("src"), F.col("product_b").alias("dst")
+    # The link list is small and read once per propagation round.
+    edges = (
+        pair_counts(baskets, min_receipts)
+        .select(F.col("product_a").alias("src"), F.col("product_b").alias("dst"))
+        .checkpoint()
     )
     nodes = sales.where(F.col("good_name").isNotNull()).select(F.col("good_name").alias("node")).distinct()
     labels = connected_components(nodes, edges)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.staff import staff_hours_per_store_day
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
 TOP_PRODUCTS = 10
@@ -92,7 +93,9 @@ def store_segments(
     sales: DataFrame, shops: DataFrame, events: DataFrame, k: int = SEGMENTS, seed: int = 0
 ) -> DataFrame:
     """A segment number per store with its features and region."""
-    features = store_features(sales, events)
+    ensure_checkpoint_dir(sales.sparkSession)
+    # One row per store, read by the scaler, k-means and the final transform.
+    features = store_features(sales, events).checkpoint()
     n_stores = features.count()
     pipeline = Pipeline(
         stages=[
