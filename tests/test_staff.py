@@ -116,3 +116,18 @@ def test_approx_distinct_employees_within_bound(spark, data_dir):
     est = staff.approx_distinct_employees_per_store(events).join(exact, "store_id")
     bad = est.where(F.abs(F.col("n_employees_est") - F.col("exact")) > 0.05 * F.col("exact"))
     assert bad.count() == 0
+
+
+def test_interval_across_an_empty_day(spark):
+    events = _events(spark, [
+        (1, 1, "2024-01-01 23:00", "1"), (1, 1, "2024-01-03 01:00", "-1"),
+        (1, 1, "2024-01-03 02:00", "-1"), (1, 1, "2024-01-05 08:00", "1"),
+    ])
+    d = dt.datetime.fromisoformat
+    assert spark_rows(staff.employee_presence_intervals(events)) == [
+        (1, 1, d("2024-01-01 23:00"), d("2024-01-03 01:00"), 26 * 3600)
+    ]
+    assert_same_rows(spark_rows(staff.unmatched_door_events(events)), [
+        (1, 1, d("2024-01-03 02:00"), "exit_without_entry"),
+        (1, 1, d("2024-01-05 08:00"), "entry_without_exit"),
+    ])

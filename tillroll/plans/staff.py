@@ -8,8 +8,9 @@ an unpaired exit can make them negative.
 Headcount reports aggregate per store (or store and day) into one row holding
 the thirteen end-of-hour counts as conditional sums, so the log is reduced
 map-side and no window runs over raw events.  Pairing entries with exits
-needs event order per employee and uses a window partitioned by store and
-employee.
+needs event order per employee; it is ordered within each employee's day and
+stitched across days through a per-day table, so one employee's history never
+has to fit in one task.
 """
 
 from __future__ import annotations
@@ -202,7 +203,13 @@ def ordered_door_events(events: DataFrame) -> DataFrame:
     Keeps rows with an employee and a type of entry or exit, sorted by time
     with an entry before an exit at the same instant.  Events equal in store,
     employee, time and kind count once.  Adds the previous and next event's
-    time and kind within the same store and employee.
+    kind and the next event's time within the same store and employee.
+
+    Ordering is done in two levels so that no task holds an employee's whole
+    history: a window orders events within (store, employee, day), and the
+    neighbours across a day boundary come from a per-day table (first and
+    last event of each day) ordered per employee, which has one row per
+    employee and day.
     """
     kind = event_kind(F.col("event_type"))
     ev = (
@@ -210,20 +217,38 @@ def ordered_door_events(events: DataFrame) -> DataFrame:
         .select("store_id", "employee_id", "event_ts", kind.alias("kind"))
         .where(F.col("kind").isin(ENTRY, EXIT))
         .withColumn("kind_order", F.when(F.col("kind") == ENTRY, 0).otherwise(1))
+        .dropDuplicates(["store_id", "employee_id", "event_ts", "kind_order"])
+        .withColumn("day", F.to_date("event_ts"))
     )
-    w = Window.partitionBy("store_id", "employee_id").orderBy("event_ts", "kind_order")
-    repeat = F.lag("event_ts").over(w).eqNullSafe(F.col("event_ts")) & F.lag("kind_order").over(
-        w
-    ).eqNullSafe(F.col("kind_order"))
-    deduped = ev.withColumn("repeat", repeat).where(~F.col("repeat"))
-    return deduped.select(
-        "store_id",
-        "employee_id",
+    employee = ["store_id", "employee_id"]
+    in_day = Window.partitionBy(*employee, "day").orderBy("event_ts", "kind_order")
+    within = ev.select(
+        *employee,
+        "day",
+        "event_ts",
+        "kind",
+        F.lag("kind").over(in_day).alias("prev_in_day"),
+        F.lead("kind").over(in_day).alias("next_in_day"),
+        F.lead("event_ts").over(in_day).alias("next_ts_in_day"),
+    )
+    event = F.struct(F.col("event_ts").alias("ts"), F.col("kind_order").alias("k"), F.col("kind").alias("kind"))
+    days = ev.groupBy(*employee, "day").agg(F.min(event).alias("first"), F.max(event).alias("last"))
+    by_day = Window.partitionBy(*employee).orderBy("day")
+    neighbours = days.select(
+        *employee,
+        "day",
+        F.lag("last").over(by_day).alias("prev_day_last"),
+        F.lead("first").over(by_day).alias("next_day_first"),
+    )
+    joined = within.join(neighbours, [*employee, "day"])
+    last_in_day = F.col("next_in_day").isNull()
+    return joined.select(
+        *employee,
         "event_ts",
         "kind",
-        F.lag("kind").over(w).alias("prev_kind"),
-        F.lead("kind").over(w).alias("next_kind"),
-        F.lead("event_ts").over(w).alias("next_ts"),
+        F.coalesce("prev_in_day", F.col("prev_day_last.kind")).alias("prev_kind"),
+        F.when(last_in_day, F.col("next_day_first.kind")).otherwise(F.col("next_in_day")).alias("next_kind"),
+        F.when(last_in_day, F.col("next_day_first.ts")).otherwise(F.col("next_ts_in_day")).alias("next_ts"),
     )
 
 
