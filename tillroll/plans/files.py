@@ -19,6 +19,7 @@ from tillroll.functions.expressions import (
     size_in_mb,
     strip_file_scheme,
 )
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.sinks import CSV_OPTIONS, append_csv
 from tillroll.sources.tables import read_table
 
@@ -215,12 +216,18 @@ def duplicate_file_contents(files: DataFrame) -> DataFrame:
     """Non-empty files whose bytes equal another file's, with their group.
 
     Files are grouped by SHA-256 and length; only the digest, not the
-    content, crosses the shuffle.
+    content, crosses the shuffle.  The digests are checkpointed, so file
+    contents are read and hashed once although the digests are used twice.
     """
-    digests = files.where(F.col("length") > 0).select(
-        strip_file_scheme(F.col("path")).alias("file_path"),
-        "length",
-        F.sha2(F.col("content"), 256).alias("content_sha256"),
+    ensure_checkpoint_dir(files.sparkSession)
+    digests = (
+        files.where(F.col("length") > 0)
+        .select(
+            strip_file_scheme(F.col("path")).alias("file_path"),
+            "length",
+            F.sha2(F.col("content"), 256).alias("content_sha256"),
+        )
+        .checkpoint()
     )
     groups = (
         digests.groupBy("content_sha256", "length")

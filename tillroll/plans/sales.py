@@ -64,8 +64,7 @@ def _rank_by_sales(partition: list[str], tie: str) -> Column:
     return F.row_number().over(w)
 
 
-def _ranked_with_shares(sales: DataFrame, shops: DataFrame) -> DataFrame:
-    base = region_product_month_totals(sales, shops)
+def _ranked_with_shares(base: DataFrame) -> DataFrame:
     # The product share uses every line, whatever its store.
     base = base.withColumn(
         "product_total", F.sum("total_sales").over(Window.partitionBy("good_name"))
@@ -87,7 +86,7 @@ def top_products_by_region(sales: DataFrame, shops: DataFrame, n: int = 3) -> Da
     month.  Ties rank by product name; a NULL total ranks first.  Stores with a
     NULL region take part in the product totals and are dropped at the end.
     """
-    ranked = _ranked_with_shares(sales, shops).where(F.col("rank") <= n)
+    ranked = _ranked_with_shares(region_product_month_totals(sales, shops)).where(F.col("rank") <= n)
     return ranked.where(F.col("store_region").isNotNull()).select(
         "store_region",
         "sales_year",
@@ -107,25 +106,28 @@ def top_products_by_region_as_written(sales: DataFrame, shops: DataFrame, n: int
     Each ranked row pairs with the month total of every year in which its
     region has sales in that calendar month; ``total_year`` names the year.
     """
-    ranked = _ranked_with_shares(sales, shops).where(F.col("rank") <= n)
-    month_totals = (
-        lines_with_region(sales, shops, "sales_date", "s_sum")
-        .where("matched")
-        .groupBy("store_region", _year(), _month())
-        .agg(money_sum(F.col("s_sum")).alias("month_total"))
-        .select("store_region", F.col("sales_year").alias("total_year"), "sales_month", "month_total")
+    ranked = _ranked_with_shares(region_product_month_totals(sales, shops))
+    # Every year's total of the row's region and calendar month, from the same
+    # aggregate: one entry per year, so the list is bounded and the fact is
+    # scanned once.
+    by_month = Window.partitionBy("store_region", "sales_month")
+    year_totals = F.collect_set(F.struct("sales_year", "region_month_total")).over(by_month)
+    paired = (
+        ranked.withColumn("year_totals", year_totals)
+        .where((F.col("rank") <= n) & F.col("store_region").isNotNull())
+        .select("*", F.explode("year_totals").alias("t"))
     )
-    return ranked.join(month_totals, ["store_region", "sales_month"]).select(
+    return paired.select(
         "store_region",
         "sales_year",
         "sales_month",
         "rank",
-        "total_year",
+        F.col("t.sales_year").alias("total_year"),
         "good_name",
         F.col("total_sales").cast("decimal(28,2)").alias("total_sales"),
         percent_of(F.col("total_sales"), F.col("region_year_total")).alias("pct_region_year"),
         percent_of(F.col("total_sales"), F.col("product_total")).alias("pct_product"),
-        percent_of(F.col("total_sales"), F.col("month_total")).alias("pct_region_month"),
+        percent_of(F.col("total_sales"), F.col("t.region_month_total")).alias("pct_region_month"),
     )
 
 
