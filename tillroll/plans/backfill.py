@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import keyed_int
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
 BACKFILL_AS_OF = "2024-12-31"
 
+# Largest product list that is broadcast to every task when building the grid.
+BROADCAST_PRODUCTS_MAX = 100_000
+
 # Labels of the default store dimension: a prefix and a zero-padded number.
 REGION_LABEL = "Region "
 STORE_LABEL = "Store "
@@ -69,7 +73,15 @@ def backfill_sales(
     """
     end = F.to_date(F.lit(str(as_of)))
     start = F.add_months(end, -months)
-    products = sales.where(F.col("good_name").isNotNull()).select("good_name").distinct()
+    # Products and the highest receipt number come from one aggregate, one
+    # row per product, checkpointed so the fact is scanned once for both.
+    ensure_checkpoint_dir(sales.sparkSession)
+    per_product = sales.groupBy("good_name").agg(F.max("check_num").alias("top")).checkpoint()
+    products = per_product.where(F.col("good_name").isNotNull()).select("good_name")
+    if products.count() <= BROADCAST_PRODUCTS_MAX:
+        # A product list of checked size is copied to every task, so the grid
+        # is generated in parallel over the store-day rows.
+        products = F.broadcast(products)
     store_days = shops.select("store_id", F.explode(F.sequence(start, end)).alias("sales_date"))
     # The full grid is the job's output domain: stores x days x products.
     grid = store_days.crossJoin(products)
@@ -78,7 +90,9 @@ def backfill_sales(
         .select("sales_date", "store_id", "good_name")
         .distinct()
     )
-    missing = grid.join(present, ["sales_date", "store_id", "good_name"], "left_anti")
+    # The missing rows are the output; checkpointed because the numbering
+    # reads them three times (rows, per-store offsets, per-day offsets).
+    missing = grid.join(present, ["sales_date", "store_id", "good_name"], "left_anti").checkpoint()
 
     per_store_day = missing.groupBy("sales_date", "store_id").agg(F.count(F.lit(1)).alias("n"))
     by_day = Window.orderBy("sales_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,7 +106,7 @@ def backfill_sales(
         "sales_date", "store_id", F.coalesce(F.sum("n").over(in_day), F.lit(0)).alias("store_offset")
     ).join(day_offsets, "sales_date")
     in_store = Window.partitionBy("sales_date", "store_id").orderBy("good_name")
-    base = sales.select(F.coalesce(F.max("check_num"), F.lit(0))).scalar()
+    base = per_product.select(F.coalesce(F.max("top"), F.lit(0))).scalar()
     key = [F.col("sales_date"), F.col("store_id"), F.col("good_name")]
     return missing.join(offsets, ["sales_date", "store_id"]).select(
         (base + F.col("day_offset") + F.col("store_offset") + F.row_number().over(in_store))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import ENTRY, EXIT, event_kind, headcount_delta, money_sum
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
 OPENING_HOURS = (9, 21)
@@ -85,18 +86,22 @@ def hourly_headcount_all_weekdays(
 
     The day spine runs from the log's first to last date; the bounds are
     scalar subqueries, so the spine is generated per store without a join.
+    Days without events in opening hours count zero.
     """
-    day = F.to_date("event_ts")
-    lo = events.select(F.min(day)).scalar()
-    hi = events.select(F.max(day)).scalar()
-    stores = events.select("store_id").distinct()
-    spine = stores.select("store_id", F.explode(F.sequence(lo, hi)).alias("event_date")).where(
-        F.weekday("event_date") < 5
-    )
+    # One aggregate per store and day (hours outside opening are skipped by the
+    # conditional sums); the store list and the date bounds derive from it.
+    # It is checkpointed, so the log is scanned once for its four uses.
+    ensure_checkpoint_dir(events.sparkSession)
     per_day = (
-        events.where(F.hour("event_ts").between(first_hour, last_hour))
-        .groupBy("store_id", day.alias("event_date"))
+        events.groupBy("store_id", F.to_date("event_ts").alias("event_date"))
         .agg(*_cumulative_counts(events, first_hour, last_hour))
+        .checkpoint()
+    )
+    lo = per_day.select(F.min("event_date")).scalar()
+    hi = per_day.select(F.max("event_date")).scalar()
+    stores = per_day.select("store_id").distinct()
+    spine = stores.select("store_id", F.explode(F.sequence(lo, hi)).alias("event_date")).where(
+        F.weekday("event_date") < 5
     )
     filled = spine.join(per_day, ["store_id", "event_date"], "left")
     return filled.select(
