@@ -25,6 +25,8 @@ QUERIES = {
     "audit_sales_column_limits": (loads.run_audit_sales_column_limits, loads.AUDIT_SALES_COLUMN_LIMITS_SQL),
     "audit_shops_column_limits": (loads.run_audit_shops_column_limits, loads.AUDIT_SHOPS_COLUMN_LIMITS_SQL),
     "audit_event_types": (loads.run_audit_event_types, loads.AUDIT_EVENT_TYPES_SQL),
+    "product_name_variants": (loads.run_product_name_variants, loads.PRODUCT_NAME_VARIANTS_SQL),
+    "receipt_number_reuse": (loads.run_receipt_number_reuse, loads.RECEIPT_NUMBER_REUSE_SQL),
 }
 
 
@@ -124,3 +126,10 @@ def test_estimates_within_bounds(spark, data_dir):
         for p, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             frac = (totals.s_sum <= v).mean()
             assert math.isclose(frac, p, abs_tol=0.01) or (totals.s_sum < v).mean() <= p <= frac
+
+
+def test_name_variants_small_case(spark):
+    rows = [(1, dt.date(2024, 1, 1), 1, g, 1, Decimal("1.00"), None)
+            for g in ["Tea 1 l", "tea  1 l", "Tea 1 l\u00a0", "Tea 1 l", "Milk", None]]
+    got = spark_rows(loads.product_name_variants(spark.createDataFrame(rows, RECEIPT_LINES)))
+    assert got == [("tea 1 l", 3, ("Tea 1 l", "Tea 1 l\u00a0", "tea  1 l"), 4)]

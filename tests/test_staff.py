@@ -39,6 +39,7 @@ QUERIES = {
     "unmatched_door_events": (staff.run_unmatched_door_events, staff.UNMATCHED_DOOR_EVENTS_SQL),
     "staff_hours_per_store_day": (staff.run_staff_hours_per_store_day, staff.STAFF_HOURS_PER_STORE_DAY_SQL),
     "revenue_per_staff_hour": (staff.run_revenue_per_staff_hour, staff.REVENUE_PER_STAFF_HOUR_SQL),
+    "store_days_without_staff": (staff.run_store_days_without_staff, staff.STORE_DAYS_WITHOUT_STAFF_SQL),
 }
 
 

@@ -168,6 +168,39 @@ def audit_event_types(events: DataFrame) -> DataFrame:
     )
 
 
+def normalised_name(name):
+    """Product name compared loosely: blanks (including no-break spaces) collapsed, trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(name, "[\\s\u00a0]+", " ")))
+
+
+def product_name_variants(sales: DataFrame) -> DataFrame:
+    """Product names that differ only in case or blanks, grouped by their normalised form.
+
+    A set of spellings per normalised name is bounded by how many ways one
+    product is written, so collecting it is safe.
+    """
+    named = sales.where(F.col("good_name").isNotNull())
+    per_name = named.groupBy("good_name").agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_name.groupBy(normalised_name(F.col("good_name")).alias("normalised_name")).agg(
+        F.count(F.lit(1)).alias("n_variants"),
+        F.array_sort(F.collect_list("good_name")).alias("variants"),
+        F.sum("n").alias("n_lines"),
+    )
+    return grouped.where(F.col("n_variants") > 1)
+
+
+def receipt_number_reuse(sales: DataFrame) -> DataFrame:
+    """Receipt numbers used on more than one day or store, with their span and lines."""
+    per_number = sales.groupBy("check_num").agg(
+        F.countDistinct(F.struct("sales_date", "store_id")).alias("n_receipts"),
+        F.countDistinct("store_id").alias("n_stores"),
+        F.min("sales_date").alias("first_date"),
+        F.max("sales_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    return per_number.where(F.col("n_receipts") > 1)
+
+
 # -- runners ---------------------------------------------------------------------------
 
 
@@ -203,6 +236,14 @@ def run_audit_shops_column_limits(spark: SparkSession, data_dir: str) -> DataFra
     return audit_shops_column_limits(read_table(spark, data_dir, "shops"))
 
 
+def run_product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_name_variants(read_table(spark, data_dir, "receipt_lines"))
+
+
+def run_receipt_number_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return receipt_number_reuse(read_table(spark, data_dir, "receipt_lines"))
+
+
 def run_audit_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_event_types(read_table(spark, data_dir, "door_events"))
 
@@ -269,3 +310,19 @@ SELECT event_type, count(*) AS n_rows FROM door_events
 WHERE event_type IS NULL OR rtrim(event_type) NOT IN ('1', '-1')
 GROUP BY event_type
 """
+
+PRODUCT_NAME_VARIANTS_SQL = """
+WITH n AS (
+  SELECT good_name, lower(trim(regexp_replace(good_name, '[\\s\\x{00A0}]+', ' ', 'g'))) AS normalised_name,
+         count(*) AS n
+  FROM receipt_lines WHERE good_name IS NOT NULL GROUP BY good_name
+)
+SELECT normalised_name, count(*) AS n_variants, list_sort(list(good_name)) AS variants, CAST(sum(n) AS BIGINT) AS n_lines
+FROM n GROUP BY normalised_name HAVING count(*) > 1
+"""
+
+RECEIPT_NUMBER_REUSE_SQL = """
+SELECT check_num, count(DISTINCT (sales_date, store_id)) AS n_receipts, count(DISTINCT store_id) AS n_stores,
+       min(sales_date) AS first_date, max(sales_date) AS last_date, count(*) AS n_lines
+FROM receipt_lines GROUP BY check_num HAVING count(DISTINCT (sales_date, store_id)) > 1
+"""

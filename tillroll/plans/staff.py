@@ -311,6 +311,20 @@ def revenue_per_staff_hour(sales: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def store_days_without_staff(sales: DataFrame, events: DataFrame) -> DataFrame:
+    """Store days with sales lines but not a single door event of that store.
+
+    Both sides are reduced to one row per store and day before the anti-join.
+    """
+    revenue = (
+        sales.where(F.col("store_id").isNotNull())
+        .groupBy("store_id", "sales_date")
+        .agg(money_sum(F.col("s_sum")).alias("total_sales"), F.count(F.lit(1)).alias("n_lines"))
+    )
+    staffed = events.select("store_id", F.to_date("event_ts").alias("sales_date")).distinct()
+    return revenue.join(staffed, ["store_id", "sales_date"], "left_anti")
+
+
 # -- runners --------------------------------------------------------------------
 
 HEADCOUNT_DAY = "2024-03-11"
@@ -368,6 +382,10 @@ def run_staff_hours_per_store_day(spark: SparkSession, data_dir: str) -> DataFra
     return staff_hours_per_store_day(_events(spark, data_dir))
 
 
+def run_store_days_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_days_without_staff(read_table(spark, data_dir, "receipt_lines"), _events(spark, data_dir))
+
+
 def run_revenue_per_staff_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_per_staff_hour(read_table(spark, data_dir, "receipt_lines"), _events(spark, data_dir))
 
@@ -505,3 +523,11 @@ SELECT r.store_id, r.event_date, r.total_sales, h.staff_hours,
        CASE WHEN h.staff_hours <> 0 THEN CAST(r.total_sales AS DOUBLE) / h.staff_hours END AS sales_per_hour
 FROM r JOIN h USING (store_id, event_date)
 """
+
+STORE_DAYS_WITHOUT_STAFF_SQL = """
+SELECT r.store_id, r.sales_date, CAST(sum(r.s_sum) AS DECIMAL(28,2)) AS total_sales, count(*) AS n_lines
+FROM receipt_lines r
+WHERE r.store_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM door_events e WHERE e.store_id = r.store_id AND CAST(e.event_ts AS DATE) = r.sales_date)
+GROUP BY r.store_id, r.sales_date
+"""
