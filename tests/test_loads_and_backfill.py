@@ -133,3 +133,13 @@ def test_name_variants_small_case(spark):
             for g in ["Tea 1 l", "tea  1 l", "Tea 1 l\u00a0", "Tea 1 l", "Milk", None]]
     got = spark_rows(loads.product_name_variants(spark.createDataFrame(rows, RECEIPT_LINES)))
     assert got == [("tea 1 l", 3, ("Tea 1 l", "Tea 1 l\u00a0", "tea  1 l"), 4)]
+
+
+def test_declared_table_appends_by_name(spark, workdir):
+    from tillroll.sources.tables import SHOPS, append_rows, create_table
+
+    create_table(spark, "shops_test_table", SHOPS, os.path.join(workdir, "shops_table"))
+    rows = spark.createDataFrame([("Region 01", 1, "Store 01")], "store_region string, store_id long, store_name string")
+    append_rows(rows, "shops_test_table")
+    append_rows(rows, "shops_test_table")
+    assert spark_rows(spark.table("shops_test_table")) == [(1, "Store 01", "Region 01")] * 2

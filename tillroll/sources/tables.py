@@ -87,3 +87,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the retail tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
+    """Declare a typed Parquet table ``name`` stored at ``location``, unless it exists."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append rows to a catalog table, matching columns by name, not position."""
+    columns = df.sparkSession.table(table).columns
+    df.select(*columns).write.insertInto(table)
