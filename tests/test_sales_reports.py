@@ -95,3 +95,38 @@ def test_percent_rounds_once(spark):
     )
     got = [r[0] for r in df.select(percent_of(F.col("p"), F.col("t"))).collect()]
     assert got == [Decimal("0.13"), Decimal("0.12"), Decimal("-0.13"), None]
+
+
+def test_sample_keeps_whole_receipts_within_bound(spark, data_dir):
+    import math
+
+    from tillroll.sources.tables import read_table
+
+    lines = read_table(spark, data_dir, "receipt_lines")
+    shops = read_table(spark, data_dir, "shops")
+    key = ["check_num", "sales_date", "store_id"]
+    sample = sales.sample_receipts_by_region(lines, shops, fraction=0.05, seed=0)
+    assert_same_rows(spark_rows(sample), spark_rows(sales.sample_receipts_by_region(lines, shops, 0.05, 0)))
+    # Every chosen receipt comes with all of its lines.
+    chosen = sample.select(*key).distinct()
+    full = lines.join(chosen, key).count()
+    assert sample.count() == full
+    regional = lines.join(shops.select("store_id", "store_region"), "store_id")
+    n = regional.select("store_region", *key).distinct().groupBy("store_region").count()
+    k = sample.select("store_region", *key).distinct().groupBy("store_region").agg(F.count(F.lit(1)).alias("k"))
+    for row in n.join(k, n.store_region.eqNullSafe(k.store_region), "left").collect():
+        f, got = 0.05, row.k or 0
+        assert abs(got - row["count"] * f) <= 4 * math.sqrt(row["count"] * f * (1 - f)) + 1
+
+
+def test_publish_replaces_only_present_days(spark, workdir):
+    import os
+
+    shops = spark.createDataFrame([(1, "a", "North")], SHOPS)
+    first = _sales(spark, [(1, "2024-01-01", 1, "A", "1.00"), (2, "2024-01-02", 1, "B", "2.00")])
+    second = _sales(spark, [(3, "2024-01-02", 1, "C", "3.00")])
+    path = os.path.join(workdir, "enriched")
+    sales.publish_enriched_sales(sales.enrich_receipt_lines(first, shops), path)
+    sales.publish_enriched_sales(sales.enrich_receipt_lines(second, shops), path)
+    got = sorted((r.check_num, str(r.sales_date)) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "2024-01-01"), (3, "2024-01-02")]
