@@ -73,3 +73,18 @@ def test_segments_on_tables(spark, data_dir):
     sales = read_table(spark, data_dir, "receipt_lines")
     stores = sales.where(F.col("store_id").isNotNull()).select("store_id").distinct().count()
     assert seg.count() == stores and seg.select("store_id").distinct().count() == stores
+
+
+def test_anomalies_flag_a_spike(spark):
+    # Made-up store: steady 100 a day for 20 weeks, one day at 1,000.
+    start = dt.date(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(days=i), 3, "x", 1, Decimal(1000 if i == 70 else 100), None) for i in range(140)]
+    got = forecast.store_revenue_anomalies(spark.createDataFrame(rows, RECEIPT_LINES)).collect()
+    assert [(r.store_id, r.sales_date) for r in got] == [(3, start + dt.timedelta(days=70))]
+
+
+def test_anomalies_are_rare_on_tables(spark, data_dir):
+    sales = read_table(spark, data_dir, "receipt_lines")
+    days = forecast.daily_store_series(sales).count()
+    flagged = forecast.store_revenue_anomalies(sales).count()
+    assert 0 <= flagged <= 0.05 * days

@@ -132,3 +132,20 @@ def test_interval_across_an_empty_day(spark):
         (1, 1, d("2024-01-03 02:00"), "exit_without_entry"),
         (1, 1, d("2024-01-05 08:00"), "entry_without_exit"),
     ])
+
+
+def test_shift_length_quantiles_within_rank_error(spark, data_dir):
+    from tillroll.sources.tables import read_table
+
+    events = read_table(spark, data_dir, "door_events")
+    got = staff.shift_lengths_by_store_month(events).toPandas()
+    hours = staff.employee_presence_intervals(events).toPandas()
+    hours["h"] = hours.duration_s / 3600.0
+    hours["y"], hours["m"] = hours.entry_ts.dt.year, hours.entry_ts.dt.month
+    groups = hours.groupby(["store_id", "y", "m"]).h
+    assert len(got) == groups.ngroups
+    for row in got.itertuples():
+        h = groups.get_group((row.store_id, row.entry_year, row.entry_month))
+        assert len(h) == row.n_intervals and abs(h.max() - row.max_hours) < 1e-9
+        for p, v in ((0.5, row.median_hours), (0.9, row.p90_hours)):
+            assert (h < v).mean() - 0.01 <= p <= (h <= v).mean() + 0.01

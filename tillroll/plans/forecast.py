@@ -90,5 +90,35 @@ def forecast_daily_revenue(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -
     )
 
 
+def store_revenue_anomalies(sales: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Store days whose revenue is far from the store's own trend and weekday model.
+
+    The model is fitted on each store's whole daily series (days without
+    sales count as zero); a day is reported when its residual exceeds
+    ``threshold`` residual standard deviations of that store.
+    """
+    series = daily_store_series(sales)
+    effects, lines = fit_store_trends(series)
+    t = F.datediff("sales_date", F.lit("2000-01-01")).cast("double")
+    fitted = (
+        series.withColumn("weekday", F.weekday("sales_date"))
+        .join(effects, ["store_id", "weekday"])
+        .join(lines, "store_id")
+        .withColumn("expected", F.col("level") + F.col("slope") * t + F.col("effect"))
+        .withColumn("residual", F.col("revenue") - F.col("expected"))
+    )
+    spread = fitted.groupBy("store_id").agg(F.stddev_pop("residual").alias("sd"))
+    scored = fitted.join(spread, "store_id").withColumn(
+        "z_score", F.when(F.col("sd") > 0, F.col("residual") / F.col("sd"))
+    )
+    return scored.where(F.abs(F.col("z_score")) > threshold).select(
+        "store_id", "sales_date", "revenue", "expected", "residual", "z_score"
+    )
+
+
+def run_store_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_revenue_anomalies(read_table(spark, data_dir, "receipt_lines"))
+
+
 def run_daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_daily_revenue(read_table(spark, data_dir, "receipt_lines"))

@@ -311,6 +311,27 @@ def revenue_per_staff_hour(sales: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def shift_lengths_by_store_month(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Presence intervals per store and month of entry: count, median, 90th percentile, longest.
+
+    Lengths are hours; the quantiles come from a mergeable GK sketch per group
+    (rank error ``1 / accuracy``), so a busy store does not hold its
+    intervals in memory.
+    """
+    hours = employee_presence_intervals(events).withColumn("hours", F.col("duration_s") / 3600.0)
+    agg = hours.groupBy(
+        "store_id", F.year("entry_ts").alias("entry_year"), F.month("entry_ts").alias("entry_month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_intervals"),
+        F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("q"),
+        F.max("hours").alias("max_hours"),
+    )
+    return agg.select(
+        "store_id", "entry_year", "entry_month", "n_intervals",
+        F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p90_hours"), "max_hours",
+    )
+
+
 def store_days_without_staff(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Store days with sales lines but not a single door event of that store.
 
@@ -382,6 +403,10 @@ def run_staff_hours_per_store_day(spark: SparkSession, data_dir: str) -> DataFra
     return staff_hours_per_store_day(_events(spark, data_dir))
 
 
+def run_shift_lengths_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shift_lengths_by_store_month(_events(spark, data_dir))
+
+
 def run_store_days_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_days_without_staff(read_table(spark, data_dir, "receipt_lines"), _events(spark, data_dir))
 
