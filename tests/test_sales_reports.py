@@ -47,6 +47,7 @@ QUERIES = {
     "basket_size_histogram": (sales.run_basket_size_histogram, sales.BASKET_SIZE_HISTOGRAM_SQL),
     "store_days_without_sales": (sales.run_store_days_without_sales, sales.STORE_DAYS_WITHOUT_SALES_SQL),
     "enrich_receipt_lines": (sales.run_enrich_receipt_lines, sales.ENRICH_RECEIPT_LINES_SQL),
+    "product_returns_rate": (sales.run_product_returns_rate, sales.PRODUCT_RETURNS_RATE_SQL),
 }
 
 

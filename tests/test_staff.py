@@ -40,6 +40,10 @@ QUERIES = {
     "staff_hours_per_store_day": (staff.run_staff_hours_per_store_day, staff.STAFF_HOURS_PER_STORE_DAY_SQL),
     "revenue_per_staff_hour": (staff.run_revenue_per_staff_hour, staff.REVENUE_PER_STAFF_HOUR_SQL),
     "store_days_without_staff": (staff.run_store_days_without_staff, staff.STORE_DAYS_WITHOUT_STAFF_SQL),
+    "staffing_vs_revenue_by_weekday": (
+        staff.run_staffing_vs_revenue_by_weekday,
+        staff.STAFFING_VS_REVENUE_BY_WEEKDAY_SQL,
+    ),
 }
 
 

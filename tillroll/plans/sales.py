@@ -341,6 +341,18 @@ def basket_size_histogram(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_returns_rate(sales: DataFrame) -> DataFrame:
+    """Per product and month: lines, return lines (negative amount or quantity) and their share."""
+    is_return = (F.col("s_sum") < 0) | (F.col("s_count") < 0)
+    agg = sales.where(F.col("good_name").isNotNull()).groupBy("good_name", _year(), _month()).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(is_return).alias("n_returns"),
+        money_sum(F.when(~is_return | is_return.isNull(), F.col("s_sum"))).alias("sold_sum"),
+        money_sum(F.when(is_return, F.col("s_sum"))).alias("returned_sum"),
+    )
+    return agg.withColumn("return_rate", F.col("n_returns") / F.col("n_lines"))
+
+
 def store_days_without_sales(
     sales: DataFrame, shops: DataFrame, first: str = "2022-01-01", last: str = "2024-12-31"
 ) -> DataFrame:
@@ -464,6 +476,10 @@ def run_basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_size_histogram(read_table(spark, data_dir, "receipt_lines"))
 
 
+def run_product_returns_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_returns_rate(read_table(spark, data_dir, "receipt_lines"))
+
+
 def run_store_days_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_days_without_sales(*_sales_shops(spark, data_dir))
 
@@ -665,3 +681,13 @@ SELECT r.check_num, r.sales_date, r.store_id, r.good_name, r.s_count, r.s_sum, r
        CAST(month(r.sales_date) AS INTEGER) AS sales_month
 FROM receipt_lines r LEFT JOIN shops s ON r.store_id = s.store_id
 """
+
+PRODUCT_RETURNS_RATE_SQL = """
+SELECT good_name, CAST(year(sales_date) AS INTEGER) AS sales_year, CAST(month(sales_date) AS INTEGER) AS sales_month,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE s_sum < 0 OR s_count < 0) AS n_returns,
+       CAST(sum(s_sum) FILTER (WHERE (s_sum < 0 OR s_count < 0) IS NOT TRUE) AS DECIMAL(28,2)) AS sold_sum,
+       CAST(sum(s_sum) FILTER (WHERE s_sum < 0 OR s_count < 0) AS DECIMAL(28,2)) AS returned_sum,
+       count(*) FILTER (WHERE s_sum < 0 OR s_count < 0) / count(*) AS return_rate
+FROM receipt_lines WHERE good_name IS NOT NULL GROUP BY ALL
+"""

@@ -332,6 +332,38 @@ def shift_lengths_by_store_month(events: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
+def staffing_vs_revenue_by_weekday(sales: DataFrame, events: DataFrame) -> DataFrame:
+    """Per store and ISO weekday: average daily revenue, average staff hours, and their ratio.
+
+    Averages run over the days that have sales and over the days that have
+    presence intervals respectively; both inputs are daily aggregates.
+    """
+    revenue = (
+        sales.where(F.col("store_id").isNotNull())
+        .groupBy("store_id", "sales_date")
+        .agg(money_sum(F.col("s_sum")).alias("day_sales"))
+        .groupBy("store_id", (F.weekday("sales_date") + 1).alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("n_sales_days"), F.avg(F.col("day_sales").cast("double")).alias("avg_revenue"))
+    )
+    hours = (
+        staff_hours_per_store_day(events)
+        .groupBy("store_id", (F.weekday("event_date") + 1).alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("n_staff_days"), F.avg("staff_hours").alias("avg_staff_hours"))
+    )
+    joined = revenue.join(hours, ["store_id", "weekday"], "full")
+    return joined.select(
+        "store_id",
+        F.col("weekday").cast("int"),
+        F.coalesce("n_sales_days", F.lit(0)).alias("n_sales_days"),
+        "avg_revenue",
+        F.coalesce("n_staff_days", F.lit(0)).alias("n_staff_days"),
+        "avg_staff_hours",
+        F.when(F.col("avg_staff_hours") > 0, F.col("avg_revenue") / F.col("avg_staff_hours")).alias(
+            "revenue_per_staff_hour"
+        ),
+    )
+
+
 def store_days_without_staff(sales: DataFrame, events: DataFrame) -> DataFrame:
     """Store days with sales lines but not a single door event of that store.
 
@@ -407,6 +439,10 @@ def run_shift_lengths_by_store_month(spark: SparkSession, data_dir: str) -> Data
     return shift_lengths_by_store_month(_events(spark, data_dir))
 
 
+def run_staffing_vs_revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staffing_vs_revenue_by_weekday(read_table(spark, data_dir, "receipt_lines"), _events(spark, data_dir))
+
+
 def run_store_days_without_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_days_without_staff(read_table(spark, data_dir, "receipt_lines"), _events(spark, data_dir))
 
@@ -556,3 +592,22 @@ WHERE r.store_id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM door_events e WHERE e.store_id = r.store_id AND CAST(e.event_ts AS DATE) = r.sales_date)
 GROUP BY r.store_id, r.sales_date
 """
+
+STAFFING_VS_REVENUE_BY_WEEKDAY_SQL = f"""
+WITH r AS (
+  SELECT store_id, CAST(isodow(sales_date) AS INTEGER) AS weekday, count(*) AS n_sales_days,
+         avg(CAST(day_sales AS DOUBLE)) AS avg_revenue
+  FROM (SELECT store_id, sales_date, sum(s_sum) AS day_sales FROM receipt_lines
+        WHERE store_id IS NOT NULL GROUP BY ALL) d
+  GROUP BY ALL
+), h AS (
+  SELECT store_id, CAST(isodow(event_date) AS INTEGER) AS weekday, count(*) AS n_staff_days,
+         avg(staff_hours) AS avg_staff_hours
+  FROM ({STAFF_HOURS_PER_STORE_DAY_SQL}) s GROUP BY ALL
+)
+SELECT coalesce(r.store_id, h.store_id) AS store_id, coalesce(r.weekday, h.weekday) AS weekday,
+       coalesce(r.n_sales_days, 0) AS n_sales_days, r.avg_revenue,
+       coalesce(h.n_staff_days, 0) AS n_staff_days, h.avg_staff_hours,
+       CASE WHEN h.avg_staff_hours > 0 THEN r.avg_revenue / h.avg_staff_hours END AS revenue_per_staff_hour
+FROM r FULL JOIN h ON r.store_id = h.store_id AND r.weekday = h.weekday
+"""
