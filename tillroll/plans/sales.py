@@ -151,39 +151,33 @@ def monthly_revenue_by_region_product(sales: DataFrame, shops: DataFrame) -> Dat
 def revenue_totals_by_grain(sales: DataFrame, shops: DataFrame) -> DataFrame:
     """Revenue at three grains in one result: region-year, region-month, product.
 
-    All three roll up one aggregate, so the fact is scanned and shuffled once.
+    One aggregate at the finest grain is rolled up with grouping sets, so the
+    fact is scanned and shuffled once; the rollup expands only that small
+    aggregate.
     """
     base = region_product_month_totals(sales, shops)
-    regional = base.where("matched")
-    null_str = F.lit(None).cast("string")
-    null_int = F.lit(None).cast("int")
-    region_year = regional.groupBy("store_region", "sales_year").agg(
-        F.sum("total_sales").alias("total_sales")
-    )
-    region_month = regional.groupBy("store_region", "sales_year", "sales_month").agg(
-        F.sum("total_sales").alias("total_sales")
-    )
-    product = base.groupBy("good_name").agg(F.sum("total_sales").alias("total_sales"))
-    cols = ["grain", "store_region", "sales_year", "sales_month", "good_name", "total_sales"]
-    return (
-        region_year.select(
-            F.lit("region_year").alias("grain"), "store_region", "sales_year",
-            null_int.alias("sales_month"), null_str.alias("good_name"), "total_sales",
-        )
-        .unionByName(
-            region_month.select(
-                F.lit("region_month").alias("grain"), "store_region", "sales_year",
-                "sales_month", null_str.alias("good_name"), "total_sales",
-            )
-        )
-        .unionByName(
-            product.select(
-                F.lit("product").alias("grain"), null_str.alias("store_region"),
-                null_int.alias("sales_year"), null_int.alias("sales_month"), "good_name",
-                "total_sales",
-            )
-        )
-        .select(*cols[:-1], F.col("total_sales").cast("decimal(28,2)").alias("total_sales"))
+    keys = ["matched", "store_region", "sales_year", "sales_month", "good_name"]
+    sets = [
+        ["matched", "store_region", "sales_year"],
+        ["matched", "store_region", "sales_year", "sales_month"],
+        ["good_name"],
+    ]
+    rolled = base.groupingSets(sets, *keys).agg(
+        F.sum("total_sales").alias("total_sales"), F.grouping_id().alias("gid")
+    )
+    # grouping_id has one bit per key, in key order, set when the key is rolled up.
+    grain = (
+        F.when(F.col("gid") == 0b00011, F.lit("region_year"))
+        .when(F.col("gid") == 0b00001, F.lit("region_month"))
+        .when(F.col("gid") == 0b11110, F.lit("product"))
+    )
+    return rolled.where((F.col("gid") == 0b11110) | F.col("matched")).select(
+        grain.alias("grain"),
+        "store_region",
+        "sales_year",
+        "sales_month",
+        "good_name",
+        F.col("total_sales").cast("decimal(28,2)").alias("total_sales"),
     )
 
 
