@@ -67,3 +67,29 @@ def test_restart_does_not_double_count(spark, data_dir, workdir):
     assert_same_rows(spark_rows(got), spark_rows(expected))
     loaded = spark.read.parquet(sales_table).drop("batch_id")
     assert_same_rows(spark_rows(loaded), spark_rows(loads.load_receipt_lines(all_lines, shops)))
+
+
+def test_inventory_of_files_landing_in_a_folder(spark, workdir):
+    import datetime as dt
+
+    from tillroll.sources.files import stream_files
+
+    landing = os.path.join(workdir, "landing")
+    out, checkpoint = os.path.join(workdir, "inventory"), os.path.join(workdir, "checkpoint")
+    recent = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc).timestamp()
+
+    def put(rel, data):
+        path = os.path.join(landing, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(data)
+        os.utime(path, (recent, recent))
+
+    put("a.txt", b"1\n2\n")
+    put("notes.log", b"x\n")
+    jobs.start_file_inventory(stream_files(spark, landing), out, checkpoint)
+    put("sub/b.txt", b"3")
+    jobs.start_file_inventory(stream_files(spark, landing), out, checkpoint)
+    jobs.start_file_inventory(stream_files(spark, landing), out, checkpoint)
+    rows = sorted((r.file_name, r.line_count) for r in files.read_inventory_csv(spark, out).collect())
+    assert rows == [("a.txt", 2), ("b.txt", 0)]

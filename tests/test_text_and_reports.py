@@ -108,3 +108,20 @@ def test_report_csv_round_trip(spark, workdir):
     back = spark.read.option("header", "true").option("escape", '"').csv(out)
     assert back.columns == ["FileName", "Region", "Partner", "Range", "Value"]
     assert_same_rows(spark_rows(back), spark_rows(rows))
+
+
+def test_text_lines_of_a_real_folder(spark, workdir):
+    from tillroll.sources.files import scan_text_lines
+
+    # Made-up catalog files: one with CRLF endings, one without a final newline, one empty.
+    with open(os.path.join(workdir, "a.txt"), "wb") as f:
+        f.write(b"GROUP\r\n        x - [ID: 1]\r\n")
+    with open(os.path.join(workdir, "b.txt"), "wb") as f:
+        f.write(b"G2\n\ty - [ID: 2]")
+    open(os.path.join(workdir, "c.txt"), "wb").close()
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.value) for r in scan_text_lines(spark, workdir).collect())
+    assert got == [
+        ("a.txt", 0, "GROUP\r"), ("a.txt", 1, "        x - [ID: 1]\r"), ("b.txt", 0, "G2"), ("b.txt", 1, "\ty - [ID: 2]"),
+    ]
+    ids = sorted(r.id for r in catalog.extract_tagged_ids(scan_text_lines(spark, workdir)).collect())
+    assert ids == ["1", "2"]

@@ -32,8 +32,35 @@ def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
     the file itself rather than from how Spark splits it; a trailing CR stays
     in the line.
     """
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    parts = F.split(F.col("value"), "\n")
+    # A final LF ends the last line rather than starting an empty one.
+    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return files.select(
         F.input_file_name().alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "value"),
+        F.posexplode(lines).alias("line_no", "value"),
     ).select("file_name", F.col("line_no").cast("long"), "value")
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def stream_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Files arriving under ``root`` at any depth, as a stream in the listing's shape.
+
+    The file stream source remembers which files it has processed in its
+    checkpoint, so a restarted query lists each file once.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+    )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(root).select(
+        "path",
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
+    )
