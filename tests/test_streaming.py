@@ -93,3 +93,22 @@ def test_inventory_of_files_landing_in_a_folder(spark, workdir):
     jobs.start_file_inventory(stream_files(spark, landing), out, checkpoint)
     rows = sorted((r.file_name, r.line_count) for r in files.read_inventory_csv(spark, out).collect())
     assert rows == [("a.txt", 2), ("b.txt", 0)]
+
+
+def test_tagged_ids_from_files_landing_in_a_folder(spark, workdir):
+    from tillroll.sources.files import stream_text_lines
+
+    landing = os.path.join(workdir, "catalogs")
+    os.makedirs(landing)
+    ids, text, checkpoint = (os.path.join(workdir, d) for d in ("ids", "text", "checkpoint"))
+    # Made-up catalog files arriving one after the other.
+    with open(os.path.join(landing, "one.txt"), "wb") as f:
+        f.write(b"GROUP\r\n    a - [ID: x1]\r\n    b - [ID: y] [ID: z]\r\n")
+    jobs.start_tagged_ids(stream_text_lines(spark, landing), ids, text, checkpoint)
+    with open(os.path.join(landing, "two.txt"), "wb") as f:
+        f.write(b"G\n\tc - [ID: w]")
+    jobs.start_tagged_ids(stream_text_lines(spark, landing), ids, text, checkpoint)
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.match_pos, r.id)
+                 for r in spark.read.parquet(ids).collect())
+    assert got == [("one.txt", 1, 1, "x1"), ("one.txt", 2, 1, "y"), ("one.txt", 2, 2, "z"), ("two.txt", 1, 1, "w")]
+    assert sorted(r.value for r in spark.read.text(text).collect()) == ["w", "x1", "y", "z"]

@@ -25,14 +25,7 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     )
 
 
-def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the text files under ``root`` as ``file_name, line_no, value``.
-
-    ``wholetext`` keeps each file in one row so that line numbers come from
-    the file itself rather than from how Spark splits it; a trailing CR stays
-    in the line.
-    """
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+def _file_lines(files: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), "\n")
     # A final LF ends the last line rather than starting an empty one.
     lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
@@ -42,6 +35,21 @@ def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
     ).select("file_name", F.col("line_no").cast("long"), "value")
 
 
+def scan_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the text files under ``root`` as ``file_name, line_no, value``.
+
+    Whole-text reading keeps each file in one row so that line numbers come
+    from the file itself rather than from how Spark splits it; a trailing CR
+    stays in the line.
+    """
+    return _file_lines(spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True))
+
+
+def stream_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of text files as they arrive under ``root``, in the shape of ``scan_text_lines``."""
+    return _file_lines(spark.readStream.option("recursiveFileLookup", "true").text(root, wholetext=True))
+
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
