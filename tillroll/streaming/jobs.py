@@ -86,9 +86,13 @@ def start_load_receipt_lines(
     reject = batch_writer(quarantine_path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        validated = loads.validate_receipt_lines(batch, shops)
-        accept(loads.accepted(validated), batch_id)
-        reject(loads.rejected(validated), batch_id)
+        # Two writes read the micro-batch; keep it for the duration of this call only.
+        validated = loads.validate_receipt_lines(batch, shops).persist()
+        try:
+            accept(loads.accepted(validated), batch_id)
+            reject(loads.rejected(validated), batch_id)
+        finally:
+            validated.unpersist()
 
     return run_to_completion(lines.writeStream.foreachBatch(load), checkpoint, once)
 
@@ -213,9 +217,13 @@ def start_tagged_ids(lines: DataFrame, ids_path: str, text_path: str, checkpoint
     texts = batch_writer(text_path, fmt="text")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ids = catalog.extract_tagged_ids(batch)
-        rows(ids, batch_id)
-        texts(ids.select("id"), batch_id)
+        # Two writes read the micro-batch's ids; keep them for this call only.
+        ids = catalog.extract_tagged_ids(batch).persist()
+        try:
+            rows(ids, batch_id)
+            texts(ids.select("id"), batch_id)
+        finally:
+            ids.unpersist()
 
     return run_to_completion(lines.writeStream.foreachBatch(write), checkpoint, once)
 
