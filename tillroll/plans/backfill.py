@@ -1,10 +1,11 @@
 """Dimension building and gap-filling loads for the sales fact.
 
 ``backfill_sales`` adds a row for every day, store and product of a recent
-period that has no sales yet.  The grid is generated per store (days come
-from ``sequence``, products from the distinct names of the fact), the present
-combinations are removed with an anti-join, and the new rows get receipt
-numbers that continue densely after the highest existing one.  Quantities
+period that has no sales yet.  Days are generated per store with
+``sequence``; for each store and day the missing products are the product
+catalogue less the products that store sold that day, so only the new rows
+are produced.  They get receipt numbers that continue densely after the
+highest existing one.  Quantities
 and amounts are hashes of the seed and the row key, so a re-run produces the
 same rows whatever the partitioning.
 """
@@ -23,8 +24,8 @@ from tillroll.sources.tables import read_table
 
 BACKFILL_AS_OF = "2024-12-31"
 
-# Largest product list that is broadcast to every task when building the grid.
-BROADCAST_PRODUCTS_MAX = 100_000
+# Largest product catalogue handled as one array per store and day.
+CATALOGUE_MAX = 100_000
 
 # Labels of the default store dimension: a prefix and a zero-padded number.
 REGION_LABEL = "Region "
@@ -78,21 +79,30 @@ def backfill_sales(
     ensure_checkpoint_dir(sales.sparkSession)
     per_product = sales.groupBy("good_name").agg(F.max("check_num").alias("top")).checkpoint()
     products = per_product.where(F.col("good_name").isNotNull()).select("good_name")
-    if products.count() <= BROADCAST_PRODUCTS_MAX:
-        # A product list of checked size is copied to every task, so the grid
-        # is generated in parallel over the store-day rows.
-        products = F.broadcast(products)
     store_days = shops.select("store_id", F.explode(F.sequence(start, end)).alias("sales_date"))
-    # The full grid is the job's output domain: stores x days x products.
-    grid = store_days.crossJoin(products)
-    present = (
-        sales.where(F.col("sales_date").between(start, end) & F.col("good_name").isNotNull())
-        .select("sales_date", "store_id", "good_name")
-        .distinct()
+    present = sales.where(F.col("sales_date").between(start, end) & F.col("good_name").isNotNull()).select(
+        "sales_date", "store_id", "good_name"
     )
+    keys = ["sales_date", "store_id"]
+    if products.count() <= CATALOGUE_MAX:
+        # Per store and day, the missing products are the catalogue less the
+        # products sold: only missing rows are ever produced.  The catalogue
+        # is one array of checked size; a day's sold set is at most that big.
+        catalogue = products.agg(F.array_sort(F.collect_list("good_name"))).scalar()
+        sold = present.groupBy(*keys).agg(F.collect_set("good_name").alias("sold"))
+        missing = store_days.join(sold, keys, "left").select(
+            *keys,
+            F.explode(F.array_except(catalogue, F.coalesce("sold", F.array().cast("array<string>")))).alias(
+                "good_name"
+            ),
+        )
+    else:
+        # A catalogue too large to copy: the full grid, less the sold rows.
+        grid = store_days.crossJoin(products)
+        missing = grid.join(present.distinct(), [*keys, "good_name"], "left_anti")
     # The missing rows are the output; checkpointed because the numbering
     # reads them three times (rows, per-store offsets, per-day offsets).
-    missing = grid.join(present, ["sales_date", "store_id", "good_name"], "left_anti").checkpoint()
+    missing = missing.checkpoint()
 
     per_store_day = missing.groupBy("sales_date", "store_id").agg(F.count(F.lit(1)).alias("n"))
     by_day = Window.orderBy("sales_date").rowsBetween(Window.unboundedPreceding, -1)
