@@ -46,6 +46,8 @@ def test_not_valid_utf8_matches_python(spark, data_dir):
 
 
 def test_utf8_edge_sequences(spark):
+    # Made-up byte strings, some deliberately invalid: overlong '/', a surrogate,
+    # a truncated sequence and stray bytes.
     samples = [b"", b"plain", "Привет".encode(), b"\xc0\xaf", b"\xed\xa0\x80", b"\xe2\x82", b"\xff\n\xfe"]
     df = spark.createDataFrame(
         [(f"file:/x/{i}.txt", dt.datetime(2024, 1, 1), len(b), b) for i, b in enumerate(samples)],
@@ -63,6 +65,7 @@ def test_inventory_of_a_real_folder(spark, workdir):
             f.write(data)
         os.utime(p, (mtime, mtime))
 
+    # Made-up files; bad.txt holds deliberately invalid UTF-8 bytes.
     cutoff = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp()
     put("a.txt", b"line\n" * 16 + b"x" * (327 - 80), cutoff)  # changed exactly at the cutoff
     put("sub/b c.txt", b"p\nq", cutoff + 60)

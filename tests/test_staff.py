@@ -62,6 +62,7 @@ def _events(spark, rows):
     )
 
 
+# Made-up door events of one Monday (and one Sunday event at store 3).
 MONDAY = [
     (1, 1, "2023-11-06 09:00", "1"), (1, 2, "2023-11-06 09:30", "1 "), (1, 3, "2023-11-06 18:30", "1"),
     (1, 1, "2023-11-06 12:13", "-1"), (1, 2, "2023-11-06 17:20", "-1"), (1, 3, "2023-11-06 21:00", "-1"),

@@ -34,6 +34,7 @@ def test_matches_reference_sql(spark, data_dir, duck_views, name):
     assert_matches_sql(run(spark, data_dir), duck_views(data_dir), sql)
 
 
+# Made-up catalog lines, including malformed tags on purpose.
 TAG_LINES = [
     "GROUP_A", "        alpha - [ID: a1]", "x [ID: p] y [ID: q]", "[ID:   pad ]", "[ID: host:5432]",
     "[ID: a[b]", "[ID: ]", "[ID:tight] [id: low] [ID: open", "\tbeta - [ID: b2]\r", "GROUP_B\r",
