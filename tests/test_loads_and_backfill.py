@@ -155,3 +155,36 @@ def test_backfill_grid_path_gives_the_same_rows(spark, monkeypatch):
     by_grid = spark_rows(backfill.backfill_sales(sales, shops, as_of="2023-11-06", months=1))
     assert len(by_catalogue) == 4 * 32 * 3 - len({(r[1], r[2], r[3]) for r in rows if r[1] >= dt.date(2023, 10, 6)})
     assert_same_rows(by_grid, by_catalogue)
+
+
+def test_door_event_load_and_shop_overwrite(spark, data_dir, workdir):
+    events = read_table(spark, data_dir, "door_events")
+    shops = read_table(spark, data_dir, "shops")
+    validated = loads.validate_door_events(events, shops)
+    table, quarantine = os.path.join(workdir, "events"), os.path.join(workdir, "events_q")
+    loads.write_load(validated, table, quarantine, "day-1")
+    loads.write_load(validated, table, quarantine, "day-1")
+    stored = spark.read.parquet(table).drop("load_id")
+    assert_same_rows(spark_rows(stored), spark_rows(loads.load_door_events(events, shops)))
+    assert stored.count() + spark.read.parquet(quarantine).count() == events.count()
+
+    dim, dim_q = os.path.join(workdir, "shops"), os.path.join(workdir, "shops_q")
+    loads.overwrite_table(loads.validate_shops(shops), dim, dim_q)
+    loads.overwrite_table(loads.validate_shops(shops), dim, dim_q)
+    assert_same_rows(spark_rows(spark.read.parquet(dim)), spark_rows(loads.load_shops(shops)))
+    reasons = {r[0] for r in spark.read.parquet(dim_q).select(loads.REASON).collect()}
+    assert reasons <= {"null_key", "repeated_key", "store_name_too_long", "store_region_too_long"}
+
+
+def test_shop_rejections_small_case(spark):
+    long_name = "Ш" * 51  # made-up over-long label
+    shops = spark.createDataFrame(
+        [(1, "a", "North"), (2, "b", "South"), (2, "c", "South"), (None, "d", "East"), (3, long_name + "  ", "West"),
+         (4, "e  ", "North ")],
+        SHOPS,
+    )
+    got = {(r.store_id, r.store_name): r[loads.REASON] for r in loads.validate_shops(shops).collect()}
+    assert got == {
+        (1, "a"): None, (2, "b"): "repeated_key", (2, "c"): "repeated_key", (None, "d"): "null_key",
+        (3, long_name + "  "): "store_name_too_long", (4, "e  "): None,
+    }
