@@ -1,4 +1,4 @@
-"""Basket jobs: DuckDB reference SQL, and brute force for item sets and rules."""
+"""Basket jobs: DuckDB SQL of the expected result, and brute force for item sets and rules."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_dir, duck_views, name):
+def test_matches_expected_sql(spark, data_dir, duck_views, name):
     run, sql = QUERIES[name]
     assert_matches_sql(run(spark, data_dir), duck_views(data_dir), sql)
 

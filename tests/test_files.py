@@ -1,4 +1,4 @@
-"""File-lake inventories: DuckDB reference SQL, a real folder scan, restarts."""
+"""File-lake inventories: DuckDB SQL of the expected result, a real folder scan, restarts."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_dir, duck_views, name):
+def test_matches_expected_sql(spark, data_dir, duck_views, name):
     run, sql = QUERIES[name]
     assert_matches_sql(run(spark, data_dir), duck_views(data_dir), sql)
 

@@ -31,7 +31,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_dir, duck_views, name):
+def test_matches_expected_sql(spark, data_dir, duck_views, name):
     run, sql = QUERIES[name]
     assert_matches_sql(run(spark, data_dir), duck_views(data_dir), sql)
 

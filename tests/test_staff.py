@@ -1,4 +1,4 @@
-"""Door-log jobs: DuckDB reference SQL and a hand-made day of events."""
+"""Door-log jobs: DuckDB SQL of the expected result and a hand-made day of events."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_dir, duck_views, name):
+def test_matches_expected_sql(spark, data_dir, duck_views, name):
     run, sql = QUERIES[name]
     assert_matches_sql(run(spark, data_dir), duck_views(data_dir), sql)
 

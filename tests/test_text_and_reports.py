@@ -1,4 +1,4 @@
-"""Catalog tags and report blocks: DuckDB reference SQL and hand-made cases."""
+"""Catalog tags and report blocks: DuckDB SQL of the expected result and hand-made cases."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_dir, duck_views, name):
+def test_matches_expected_sql(spark, data_dir, duck_views, name):
     run, sql = QUERIES[name]
     assert_matches_sql(run(spark, data_dir), duck_views(data_dir), sql)
 

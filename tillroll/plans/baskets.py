@@ -289,7 +289,7 @@ def run_product_co_purchase_components(spark: SparkSession, data_dir: str) -> Da
     return product_co_purchase_components(_sales(spark, data_dir))
 
 
-# -- DuckDB reference SQL -------------------------------------------------------
+# -- DuckDB SQL of the expected result -------------------------------------------------------
 
 _A = PRODUCT_A.replace("'", "''")
 _B = PRODUCT_B.replace("'", "''")

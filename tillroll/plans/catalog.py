@@ -147,7 +147,7 @@ def run_entries_without_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries_without_tag(_lines(spark, data_dir))
 
 
-# -- DuckDB reference SQL ------------------------------------------------------------
+# -- DuckDB SQL of the expected result ------------------------------------------------------------
 
 _DUCK_TAG = TAG_PATTERN.replace("'", "''")
 

@@ -1,6 +1,6 @@
-"""Shared fragments for the DuckDB reference SQL kept beside each job.
+"""Shared fragments for the DuckDB SQL of the expected result kept beside each job.
 
-The reference SQL states what a job returns in an independent engine; the
+That SQL states what a job returns in an independent engine; the
 tests run it over the same Parquet tables (registered as views under their
 table names) and compare with the Spark result.
 """

@@ -280,7 +280,7 @@ def run_files_not_valid_utf8(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_not_valid_utf8(_files(spark, data_dir))
 
 
-# -- DuckDB reference SQL -------------------------------------------------------------
+# -- DuckDB SQL of the expected result -------------------------------------------------------------
 
 # DuckDB shows a BLOB as text with each non-printable byte as a four-character
 # escape such as \x0A, so a line feed count is the number of those escapes.

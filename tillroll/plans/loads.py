@@ -248,7 +248,7 @@ def run_audit_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_event_types(read_table(spark, data_dir, "door_events"))
 
 
-# -- DuckDB reference SQL ---------------------------------------------------------------
+# -- DuckDB SQL of the expected result ---------------------------------------------------------------
 
 LOAD_RECEIPT_LINES_SQL = """
 SELECT r.* FROM receipt_lines r

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import keyed_uniform, money_sum, percent_of
-from tillroll.plans.oracle_sql import pct_sql
+from tillroll.plans.expected_sql import pct_sql
 from tillroll.sources.tables import read_table
 
 
@@ -486,7 +486,7 @@ def run_sample_receipts_by_region(spark: SparkSession, data_dir: str) -> DataFra
     return sample_receipts_by_region(*_sales_shops(spark, data_dir))
 
 
-# -- DuckDB reference SQL ---------------------------------------------------
+# -- DuckDB SQL of the expected result ---------------------------------------------------
 
 _REGION_LINES = """
   SELECT s.store_region, CAST(year(r.sales_date) AS INTEGER) AS sales_year,

@@ -451,7 +451,7 @@ def run_revenue_per_staff_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_per_staff_hour(read_table(spark, data_dir, "receipt_lines"), _events(spark, data_dir))
 
 
-# -- DuckDB reference SQL -----------------------------------------------------------
+# -- DuckDB SQL of the expected result -----------------------------------------------------------
 
 _KIND = "CASE rtrim(event_type) WHEN '1' THEN 'entry' WHEN '-1' THEN 'exit' ELSE 'other' END"
 _DELTA = "CASE rtrim(event_type) WHEN '1' THEN 1 WHEN '-1' THEN -1 ELSE 0 END"

@@ -276,7 +276,7 @@ def run_stream_tagged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{out}/ids", TAGGED_IDS)
 
 
-# -- DuckDB reference SQL: the state each stream must reach after the whole input ----------
+# -- DuckDB SQL of the expected result: the state each stream must reach after the whole input ----------
 
 STREAM_DAILY_STORE_REVENUE_SQL = """
 SELECT store_id, sales_date, CAST(sum(s_sum) AS DECIMAL(28,2)) AS total_sales, count(*) AS n_lines
