@@ -151,9 +151,15 @@ def lines_without_products(sales: DataFrame, items: tuple[str, ...] = (PRODUCT_A
 
 
 def product_pair_co_occurrence(sales: DataFrame, min_receipts: int = 20) -> DataFrame:
-    """Receipts holding both products of a pair, with support and confidences."""
-    baskets = receipt_baskets(sales)
-    n_receipts = baskets.select(F.count(F.lit(1))).scalar()
+    """Receipts holding both products of a pair, with support and confidences.
+
+    The baskets (one row per receipt) feed the receipt count, the product
+    counts and the pair counts; they are checkpointed so the fact is scanned
+    and grouped once.
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    baskets = receipt_baskets(sales).checkpoint()
+    n_receipts = baskets.count()
     counts = item_counts(baskets)
     pairs = pair_counts(baskets, min_receipts)
     ca = counts.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a"))
@@ -165,7 +171,7 @@ def product_pair_co_occurrence(sales: DataFrame, min_receipts: int = 20) -> Data
             "product_a",
             "product_b",
             "n_receipts",
-            (F.col("n_receipts") / n_receipts).alias("support"),
+            (F.col("n_receipts") / F.lit(n_receipts)).alias("support"),
             (F.col("n_receipts") / F.col("n_a")).alias("confidence_ab"),
             (F.col("n_receipts") / F.col("n_b")).alias("confidence_ba"),
         )
