@@ -101,3 +101,50 @@ def test_components_isolated_and_chained(spark):
     lines = _lines(spark, [(i, "2024-01-01", g, "1.00") for i, b in enumerate(raw) for g in b])
     got = spark_rows(baskets.product_co_purchase_components(lines, min_receipts=2))
     assert_same_rows(got, [("x", "x", 3), ("y", "x", 3), ("z", "x", 3), ("w", "w", 1)])
+
+
+def _apriori(baskets: list[frozenset], min_count: int) -> dict[tuple, int]:
+    """All item sets held by at least ``min_count`` baskets, level by level."""
+    counts = Counter(item for b in baskets for item in b)
+    level = {(item,): n for item, n in counts.items() if n >= min_count}
+    found = dict(level)
+    while level:
+        keys = sorted(level)
+        candidates = set()
+        for i, a in enumerate(keys):
+            for b in keys[i + 1:]:
+                if a[:-1] != b[:-1]:
+                    break
+                c = a + (b[-1],)
+                if all(c[:j] + c[j + 1:] in level for j in range(len(c))):
+                    candidates.add(c)
+        level = {}
+        for c in candidates:
+            n = sum(1 for b in baskets if b.issuperset(c))
+            if n >= min_count:
+                level[c] = n
+        found.update(level)
+    return found
+
+
+def test_item_sets_and_rules_match_apriori_on_tables(spark, data_dir):
+    import math
+
+    from tillroll.sources.tables import read_table
+
+    sales = read_table(spark, data_dir, "receipt_lines")
+    pdf = sales.select("check_num", "sales_date", "store_id", "good_name").toPandas()
+    groups = pdf.groupby(["check_num", "sales_date", "store_id"], dropna=False).good_name
+    receipts = [frozenset(g.dropna()) for _, g in groups]
+    n = len(receipts)
+    frequent = _apriori(receipts, math.ceil(0.001 * n))
+    got = spark_rows(baskets.frequent_product_sets(sales))
+    assert_same_rows(got, [(s, len(s), c, c / n) for s, c in frequent.items()])
+    rules = []
+    for s, c in frequent.items():
+        for y in s if len(s) >= 2 else ():
+            ante = tuple(x for x in s if x != y)
+            conf = c / frequent[ante]
+            if conf >= 0.2:
+                rules.append((ante, y, c, c / n, conf, conf / (frequent[(y,)] / n)))
+    assert_same_rows(spark_rows(baskets.association_rules(sales)), rules)
