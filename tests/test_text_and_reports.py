@@ -126,3 +126,19 @@ def test_text_lines_of_a_real_folder(spark, workdir):
     ]
     ids = sorted(r.id for r in catalog.extract_tagged_ids(scan_text_lines(spark, workdir)).collect())
     assert ids == ["1", "2"]
+
+
+def test_value_format_matches_python_for_every_cell(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.expressions import format_decimal_comma
+    from tillroll.sources.tables import read_table
+
+    cells = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "sheet_cells")
+    extra = spark.createDataFrame(
+        [(v,) for v in (0.25, 0.35, -0.04, 1234567.45, 2.675, 1e15 + 0.25, -0.05, 0.05)], "number double"
+    )
+    numbers = cells.where(F.col("number").isNotNull()).select("number").unionByName(extra)
+    got = numbers.select("number", format_decimal_comma(F.col("number")).alias("v")).collect()
+    bad = [(r.number, r.v) for r in got if r.v != f"{r.number:.1f}".replace(".", ",")]
+    assert not bad, bad[:5]
