@@ -112,3 +112,36 @@ def test_tagged_ids_from_files_landing_in_a_folder(spark, workdir):
                  for r in spark.read.parquet(ids).collect())
     assert got == [("one.txt", 1, 1, "x1"), ("one.txt", 2, 1, "y"), ("one.txt", 2, 2, "z"), ("two.txt", 1, 1, "w")]
     assert sorted(r.value for r in spark.read.text(text).collect()) == ["w", "x1", "y", "z"]
+
+
+def test_late_events_across_batches(spark, workdir):
+    import datetime as dt
+
+    from tillroll.sources.tables import DOOR_EVENTS
+
+    incoming = os.path.join(workdir, "events")
+    latest_table, counts_table = os.path.join(workdir, "latest"), os.path.join(workdir, "counts")
+
+    def arrive(rows):
+        # Made-up door events, written as one arriving file.
+        d = dt.datetime.fromisoformat
+        spark.createDataFrame([(s, e, d(t), k, d(t)) for s, e, t, k in rows], DOOR_EVENTS).coalesce(1).write.mode(
+            "append"
+        ).parquet(incoming)
+
+    def run():
+        stream = stream_table(spark, incoming, DOOR_EVENTS, max_files_per_trigger=1)
+        jobs.start_staff_inside(stream, latest_table, os.path.join(workdir, "ck_latest"))
+        jobs.start_hourly_door_counts(stream, counts_table, os.path.join(workdir, "ck_counts"))
+
+    arrive([(1, 7, "2024-01-01 10:00", "1"), (1, 8, "2024-01-01 10:30", "1")])
+    run()
+    # The older exit of employee 7 arrives later; employee 8 leaves at the same instant it re-enters.
+    arrive([(1, 7, "2024-01-01 09:00", "-1"), (1, 8, "2024-01-01 11:00", "1"), (1, 8, "2024-01-01 11:00", "-1 ")])
+    run()
+    inside = spark_rows(jobs.staff_inside(read_latest(spark, latest_table, ["store_id", "employee_id"],
+                                                      jobs.LATEST_EMPLOYEE_EVENT)))
+    assert inside == [(1, 1, dt.datetime(2024, 1, 1, 11, 0))]
+    counts = {r.window_start.hour: (r.entries, r.exits, r.n_events)
+              for r in read_latest(spark, counts_table, ["store_id", "window_start"], jobs.HOURLY_DOOR_COUNTS).collect()}
+    assert counts == {9: (0, 1, 1), 10: (2, 0, 2), 11: (1, 1, 2)}
