@@ -101,3 +101,18 @@ def test_incremental_runs_survive_a_restart(spark, data_dir, workdir):
     written = files.read_inventory_csv(spark, inventory)
     assert_same_rows(spark_rows(written), spark_rows(files.file_inventory_incremental(listing)))
     assert written.groupBy("file_path").count().where(F.col("count") > 1).count() == 0
+
+
+def test_inventory_appends_headerless_csv(spark, data_dir, workdir):
+    listing = read_table(spark, data_dir, "file_listing")
+    inventory = files.file_inventory(listing)
+    folder = os.path.join(workdir, "inventory")
+    files.append_inventory_csv(inventory, folder)
+    first = spark_rows(files.read_inventory_csv(spark, folder))
+    assert_same_rows(first, spark_rows(inventory))
+    files.append_inventory_csv(inventory, folder)
+    assert len(spark_rows(files.read_inventory_csv(spark, folder))) == 2 * len(first)
+    text = "".join(
+        open(os.path.join(folder, f), encoding="utf-8").read() for f in os.listdir(folder) if f.endswith(".csv")
+    )
+    assert not text.startswith("scan_ts")

@@ -24,9 +24,6 @@ from tillroll.functions.expressions import ENTRY, EXIT, event_kind, headcount_de
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
-OPENING_HOURS = (9, 21)
-
-
 def _as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 

@@ -29,9 +29,6 @@ RECEIPT_LINES = T.StructType(
     ]
 )
 
-# Sales columns without the warehouse arrival time, as the reports see them.
-SALES_COLUMNS = ["check_num", "sales_date", "store_id", "good_name", "s_count", "s_sum"]
-
 DOOR_EVENTS = T.StructType(
     [
         T.StructField("store_id", T.LongType()),
