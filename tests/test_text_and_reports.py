@@ -142,3 +142,14 @@ def test_value_format_matches_python_for_every_cell(spark):
     got = numbers.select("number", format_decimal_comma(F.col("number")).alias("v")).collect()
     bad = [(r.number, r.v) for r in got if r.v != f"{r.number:.1f}".replace(".", ",")]
     assert not bad, bad[:5]
+
+
+def test_other_tag_names_and_block_shapes(spark):
+    lines = _lines(spark, ["  db - [HOST: h1:5432] [ID: x]", "[HOST:  h2 ]"])
+    assert sorted(r.id for r in catalog.extract_tagged_ids(lines, tag="HOST").collect()) == ["h1", "h2 "]
+    # Made-up 5-row blocks: region, partners, two value rows, spare row.
+    rows = [(0, 0, "Ost-X", None), (1, 1, "K", None), (2, 0, "a", None), (2, 1, None, 1.0), (3, 0, "b", None),
+            (3, 1, None, 2.0), (5, 0, "West-Y", None), (6, 1, "K", None), (7, 1, None, 3.0)]
+    cells = spark.createDataFrame([("wb", r, c, t, n) for r, c, t, n in rows], SHEET_CELLS)
+    got = spark_rows(workbooks.unpivot_report_blocks(cells, block_rows=5, value_rows=2, suffix_len=2))
+    assert_same_rows(got, [("wb", "Ost", "K", "a", "1,0"), ("wb", "Ost", "K", "b", "2,0"), ("wb", "West", "K", "a", "3,0")])

@@ -6,6 +6,7 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -16,6 +17,12 @@ from pyspark.sql import functions as F
 # ':' or '['.  The tag must be closed by ']' on the same line.
 TAG_PATTERN = r"\[ID: [ \t]*([^:\[\]\n]*)[^\]\n]*\]"
 
+
+def tag_pattern(tag: str = "ID") -> str:
+    """The bracketed-tag pattern for another tag name, e.g. ``[HOST: ...]``."""
+    return TAG_PATTERN.replace("ID", re.escape(tag), 1)
+
+
 ENTRY = "entry"
 EXIT = "exit"
 OTHER = "other"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import TAG_PATTERN
+from tillroll.functions.expressions import TAG_PATTERN, tag_pattern
 from tillroll.sources.sinks import write_text_lines
 from tillroll.sources.tables import read_table
 
@@ -19,7 +19,7 @@ from tillroll.sources.tables import read_table
 HEADING_SLICE_LINES = 4096
 
 
-def extract_tagged_ids(lines: DataFrame, text_col: str = "value") -> DataFrame:
+def extract_tagged_ids(lines: DataFrame, text_col: str = "value", tag: str = "ID") -> DataFrame:
     """One row per ``[ID: ...]`` tag in each line, numbered from 1 within the line.
 
     Matches are found left to right without overlap, case-sensitively, and
@@ -28,8 +28,8 @@ def extract_tagged_ids(lines: DataFrame, text_col: str = "value") -> DataFrame:
     values and repeats stay.  Other input columns are kept.
     """
     keep = [c for c in lines.columns if c != text_col]
-    found = lines.where(F.col(text_col).contains("[ID: ")).select(
-        *keep, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(TAG_PATTERN), 1)).alias("pos", "id")
+    found = lines.where(F.col(text_col).contains(f"[{tag}: ")).select(
+        *keep, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(tag_pattern(tag)), 1)).alias("pos", "id")
     )
     return found.select(*keep, (F.col("pos") + 1).cast("int").alias("match_pos"), "id")
 
