@@ -78,14 +78,19 @@ def _ranked_with_shares(base: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_region(sales: DataFrame, shops: DataFrame, n: int = 3) -> DataFrame:
+def top_products_by_region(
+    sales: DataFrame, shops: DataFrame, n: int = 3, as_written: bool = False
+) -> DataFrame:
     """Monthly top ``n`` products per region by revenue, with three shares.
 
     Shares (percent, two decimals, half away from zero) of the region's year,
     of the product's revenue over all stores and all time, and of the region's
     month.  Ties rank by product name; a NULL total ranks first.  Stores with a
     NULL region take part in the product totals and are dropped at the end.
+    ``as_written`` gives ``top_products_by_region_as_written``.
     """
+    if as_written:
+        return top_products_by_region_as_written(sales, shops, n)
     ranked = _ranked_with_shares(region_product_month_totals(sales, shops)).where(F.col("rank") <= n)
     return ranked.where(F.col("store_region").isNotNull()).select(
         "store_region",
