@@ -59,8 +59,9 @@ def hourly_headcount(
     A Saturday or Sunday gives no rows (the filter folds to an empty plan).
     """
     d = _as_date(day)
-    start = F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(d + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    # Wall-clock bounds built from text, so no time zone takes part.
+    start = F.to_timestamp_ntz(F.lit(f"{d.isoformat()} 00:00:00"))
+    end = F.to_timestamp_ntz(F.lit(f"{(d + dt.timedelta(days=1)).isoformat()} 00:00:00"))
     stores = events.select("store_id").distinct()
     day_events = events.where((F.col("event_ts") >= start) & (F.col("event_ts") < end))
     counts = day_events.groupBy("store_id").agg(*_cumulative_counts(day_events, first_hour, last_hour))
