@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.plans import files, loads
 from tillroll.sources.tables import RECEIPT_LINES, read_table
 from tillroll.streaming import jobs
-from tillroll.streaming.core import read_latest, stream_table
+from tillroll.streaming.core import read_upserted, stream_table
 
 QUERIES = {
     "stream_load_receipt_lines": (jobs.run_stream_load_receipt_lines, jobs.STREAM_LOAD_RECEIPT_LINES_SQL),
@@ -61,7 +61,7 @@ def test_restart_does_not_double_count(spark, data_dir, workdir):
         run_once()
         run_once()  # a second start finds nothing new
     all_lines = read_table(spark, data_dir, "receipt_lines")
-    got = read_latest(spark, table, ["store_id", "sales_date"], jobs.DAILY_REVENUE)
+    got = read_upserted(spark, table, jobs.DAILY_REVENUE)
     expected = all_lines.groupBy("store_id", "sales_date").agg(
         F.sum("s_sum").alias("total_sales"), F.count(F.lit(1)).alias("n_lines"))
     assert_same_rows(spark_rows(got), spark_rows(expected))
@@ -139,9 +139,29 @@ def test_late_events_across_batches(spark, workdir):
     # The older exit of employee 7 arrives later; employee 8 leaves at the same instant it re-enters.
     arrive([(1, 7, "2024-01-01 09:00", "-1"), (1, 8, "2024-01-01 11:00", "1"), (1, 8, "2024-01-01 11:00", "-1 ")])
     run()
-    inside = spark_rows(jobs.staff_inside(read_latest(spark, latest_table, ["store_id", "employee_id"],
-                                                      jobs.LATEST_EMPLOYEE_EVENT)))
+    inside = spark_rows(jobs.staff_inside(read_upserted(spark, latest_table, jobs.LATEST_EMPLOYEE_EVENT)))
     assert inside == [(1, 1, dt.datetime(2024, 1, 1, 11, 0))]
     counts = {r.window_start.hour: (r.entries, r.exits, r.n_events)
-              for r in read_latest(spark, counts_table, ["store_id", "window_start"], jobs.HOURLY_DOOR_COUNTS).collect()}
+              for r in read_upserted(spark, counts_table, jobs.HOURLY_DOOR_COUNTS).collect()}
     assert counts == {9: (0, 1, 1), 10: (2, 0, 2), 11: (1, 1, 2)}
+
+
+def test_upsert_replaces_keys_and_survives_a_replay(spark, workdir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillroll.streaming.core import upsert_writer
+
+    path = os.path.join(workdir, "upserted")
+    write = upsert_writer(path, ["store_id", "sales_date"], jobs.DAILY_REVENUE, buckets=4)
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+    def batch(rows):
+        return spark.createDataFrame(rows, jobs.DAILY_REVENUE)
+
+    write(batch([(1, d1, Decimal("10.00"), 1), (2, d1, Decimal("5.00"), 1), (None, d1, Decimal("1.00"), 1)]), 0)
+    second = batch([(1, d1, Decimal("15.00"), 2), (None, d1, Decimal("3.00"), 2), (3, d2, None, 1)])
+    write(second, 1)
+    write(second, 1)  # the same batch again after a stop
+    got = spark_rows(read_upserted(spark, path, jobs.DAILY_REVENUE))
+    assert_same_rows(got, [(1, d1, Decimal("15.00"), 2), (2, d1, Decimal("5.00"), 1), (None, d1, Decimal("3.00"), 2), (3, d2, None, 1)])

@@ -4,8 +4,8 @@ Sinks write every micro-batch into a partition named by its batch id with
 dynamic partition overwrite.  After a failure Spark replays a batch with the
 same id and the same input (the file source logs its offsets before the batch
 runs), so the replay replaces its own partition: each input row is written
-exactly once.  Keyed results ("upserts") are kept as a change log of such
-partitions and read back as the latest version of every key.
+exactly once.  Keyed results are upserted into a table bucketed by a hash
+of the key: each batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -48,6 +48,56 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     return write
 
 
+BUCKET_COL = "key_bucket"
+
+
+def upsert_writer(path: str, keys: list[str], schema: T.StructType, buckets: int = 64) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch into a keyed Parquet table.
+
+    The table is partitioned into ``buckets`` hash buckets of the key.  A
+    batch reads only the buckets its rows fall in, replaces the rows whose key
+    it carries (NULL keys match each other) and rewrites just those buckets
+    with dynamic partition overwrite.  Batches carry whole values, not
+    increments, so a replayed batch leaves the same table, and the table holds
+    one row per key however long the stream runs.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updates = batch.select(*schema.fieldNames()).withColumn(BUCKET_COL, bucket).persist()
+        try:
+            existing = _read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())]))
+            touched = updates.select(BUCKET_COL).distinct()
+            kept = existing.join(touched, BUCKET_COL, "left_semi").alias("e").join(
+                updates.alias("u"),
+                [F.col(f"e.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys],
+                "left_anti",
+            )
+            merged = kept.unionByName(updates)
+            write_partitions(merged, path, BUCKET_COL)
+        finally:
+            updates.unpersist()
+
+    return write
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # no batch has been written yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table written by ``upsert_writer``."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())])).parquet(
+        path
+    ).drop(BUCKET_COL)
+
+
 def run_to_completion(query_builder, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Start a stream with a checkpoint and, for ``once``, process what is available and stop."""
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -66,11 +116,3 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by ``batch_writer``, without the batch column."""
     return spark.read.schema(_with_batch(schema)).parquet(path).drop(BATCH_COL)
-
-
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The latest version of every key in a change log written by ``batch_writer``."""
-    log = spark.read.schema(_with_batch(schema)).parquet(path)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v"))
-    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])

@@ -27,9 +27,10 @@ from tillroll.sources.tables import DOOR_EVENTS, FILE_LISTING, RECEIPT_LINES, TE
 from tillroll.streaming.core import (
     batch_writer,
     read_batches,
-    read_latest,
+    read_upserted,
     run_to_completion,
     stream_table,
+    upsert_writer,
 )
 
 LATE_AFTER_S = 7 * 24 * 3600
@@ -108,12 +109,11 @@ def start_daily_store_revenue(lines: DataFrame, table_path: str, checkpoint: str
     """Keep revenue per store and day up to date; late lines update their own day.
 
     The aggregate's state is checkpointed; every batch upserts the changed
-    keys into a change-log table read with ``read_latest``.
+    keys into a table keyed by store and day (see ``upsert_writer``).
     """
     updates = daily_store_revenue_updates(lines)
-    return run_to_completion(
-        updates.writeStream.outputMode("update").foreachBatch(batch_writer(table_path)), checkpoint, once
-    )
+    sink = upsert_writer(table_path, ["store_id", "sales_date"], DAILY_REVENUE)
+    return run_to_completion(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
 
 
 def late_receipt_lines(lines: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
@@ -160,7 +160,9 @@ def hourly_door_count_updates(events: DataFrame) -> DataFrame:
 def start_hourly_door_counts(events: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Hourly event-time window counts per store, upserted per batch."""
     return run_to_completion(
-        hourly_door_count_updates(events).writeStream.outputMode("update").foreachBatch(batch_writer(table_path)),
+        hourly_door_count_updates(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert_writer(table_path, ["store_id", "window_start"], HOURLY_DOOR_COUNTS)),
         checkpoint,
         once,
     )
@@ -183,7 +185,9 @@ def latest_employee_events(events: DataFrame) -> DataFrame:
 def start_staff_inside(events: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep each employee's latest door event; ``staff_inside`` reads the live counts."""
     return run_to_completion(
-        latest_employee_events(events).writeStream.outputMode("update").foreachBatch(batch_writer(table_path)),
+        latest_employee_events(events)
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert_writer(table_path, ["store_id", "employee_id"], LATEST_EMPLOYEE_EVENT)),
         checkpoint,
         once,
     )
@@ -243,7 +247,7 @@ def run_stream_load_receipt_lines(spark: SparkSession, data_dir: str) -> DataFra
 def run_stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_daily_store_revenue")
     start_daily_store_revenue(_table_stream(spark, data_dir, "receipt_lines", RECEIPT_LINES), f"{out}/table", f"{out}/checkpoint")
-    return read_latest(spark, f"{out}/table", ["store_id", "sales_date"], DAILY_REVENUE)
+    return read_upserted(spark, f"{out}/table", DAILY_REVENUE)
 
 
 def run_stream_late_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,13 +259,13 @@ def run_stream_late_receipt_lines(spark: SparkSession, data_dir: str) -> DataFra
 def run_stream_hourly_door_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_hourly_door_counts")
     start_hourly_door_counts(_table_stream(spark, data_dir, "door_events", DOOR_EVENTS), f"{out}/table", f"{out}/checkpoint")
-    return read_latest(spark, f"{out}/table", ["store_id", "window_start"], HOURLY_DOOR_COUNTS)
+    return read_upserted(spark, f"{out}/table", HOURLY_DOOR_COUNTS)
 
 
 def run_stream_staff_inside(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_staff_inside")
     start_staff_inside(_table_stream(spark, data_dir, "door_events", DOOR_EVENTS), f"{out}/table", f"{out}/checkpoint")
-    return staff_inside(read_latest(spark, f"{out}/table", ["store_id", "employee_id"], LATEST_EMPLOYEE_EVENT))
+    return staff_inside(read_upserted(spark, f"{out}/table", LATEST_EMPLOYEE_EVENT))
 
 
 def run_stream_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
