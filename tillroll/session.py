@@ -20,8 +20,15 @@ def state_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable, keeping a directory the session already has."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint`` usable, keeping a directory the session already has.
+
+    A Spark Connect session has no SparkContext here; it checkpoints to the
+    server's ``spark.checkpoint.dir``, which is returned as is.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server owns the checkpoint directory
+        return state_root(spark)
     current = sc.getCheckpointDir()
     if current:
         return current
