@@ -97,3 +97,51 @@ def test_basket_split_has_twelve_months_and_adds_up(spark, rows):
         if v is not None and g is not None and (g in ("A", "B") or not ({"A", "B"} & holds[c]))
     )
     assert sum(sum(r[1:]) for r in got) == counted
+
+
+# Generated catalog lines built from the characters that matter to the tag pattern.
+tag_text = st.lists(
+    st.sampled_from(["[ID: ", "[ID:", "[id: ", "]", "[", ":", " ", "\t", "a", "Я", "7", "\r", "-"]), max_size=25
+).map("".join)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(tag_text, min_size=1, max_size=8))
+def test_tag_extraction_matches_python_regex(spark, values):
+    import re
+
+    from tillroll.functions.expressions import TAG_PATTERN
+    from tillroll.sources.tables import TEXT_LINES
+
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], TEXT_LINES)
+    got = spark_rows(catalog.extract_tagged_ids(lines))
+    expected = [
+        ("f", i, pos, m.group(1))
+        for i, v in enumerate(values)
+        for pos, m in enumerate(re.finditer(TAG_PATTERN, v), start=1)
+    ]
+    assert_same_rows(got, expected)
+
+
+cents = st.integers(-(10**12), 10**12)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(cents, cents), min_size=1, max_size=20))
+def test_percent_is_exact_half_away_from_zero(spark, pairs):
+    from decimal import ROUND_HALF_UP
+
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.expressions import percent_of
+
+    df = spark.createDataFrame(
+        [(Decimal(p) / 100, Decimal(t) / 100) for p, t in pairs], "p decimal(28,2), t decimal(28,2)"
+    )
+    got = [r[0] for r in df.select(percent_of(F.col("p"), F.col("t"))).collect()]
+    for (p, t), value in zip(pairs, got):
+        if t == 0 or abs(Decimal(p) * 100 / Decimal(t)) >= Decimal(10) ** 10:
+            assert value is None
+        else:
+            exact = (Decimal(p) * 100 / Decimal(t)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert value == exact, (p, t, value, exact)
