@@ -145,3 +145,50 @@ def test_percent_is_exact_half_away_from_zero(spark, pairs):
         else:
             exact = (Decimal(p) * 100 / Decimal(t)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
             assert value == exact, (p, t, value, exact)
+
+
+# Generated sheets: cells at distinct (row, column) positions holding text or a number.
+cell_value = st.one_of(
+    st.sampled_from(["Север г", "South x", "r1", "K", "L", "н/д", "a"]),
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False).map(lambda x: round(x, 3)),
+)
+sheet = st.dictionaries(st.tuples(st.integers(0, 24), st.integers(0, 4)), cell_value, max_size=60)
+
+
+def _unpivot_by_hand(cells: dict, as_written: bool) -> list[tuple]:
+    def text(r, c):
+        v = cells.get((r, c))
+        return v if isinstance(v, str) else None
+
+    out = []
+    for block in range(3):
+        base = block * 10
+        headers = sorted(c for (r, c) in cells if r == base + 1 and c >= 1)
+        region_cell = (base, 0) in cells
+        region = text(base, 0)[:-2] if text(base, 0) is not None else None
+        for (r, c), v in cells.items():
+            if not (base + 2 <= r <= base + 8 and c >= 1 and not isinstance(v, str)):
+                continue
+            if as_written:
+                if c > len(headers):
+                    continue
+                header_col = headers[c - 1]
+            elif c in headers:
+                header_col = c
+            else:
+                continue
+            out.append(("wb", region if region_cell else None, text(base + 1, header_col), text(r - base, 0),
+                        f"{v:.1f}".replace(".", ",")))
+    return out
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cells=sheet, as_written=st.booleans())
+def test_unpivot_matches_a_direct_reading(spark, cells, as_written):
+    from tillroll.sources.tables import SHEET_CELLS
+
+    rows = [("wb", r, c, v if isinstance(v, str) else None, None if isinstance(v, str) else float(v))
+            for (r, c), v in cells.items()]
+    df = spark.createDataFrame(rows, SHEET_CELLS)
+    got = spark_rows(workbooks.unpivot_report_blocks(df, as_written=as_written))
+    assert_same_rows(got, _unpivot_by_hand(cells, as_written))
