@@ -192,3 +192,47 @@ def test_unpivot_matches_a_direct_reading(spark, cells, as_written):
     df = spark.createDataFrame(rows, SHEET_CELLS)
     got = spark_rows(workbooks.unpivot_report_blocks(df, as_written=as_written))
     assert_same_rows(got, _unpivot_by_hand(cells, as_written))
+
+
+catalog_line = st.sampled_from(["H1", "Head Я\r", "  a [ID: x]", "\tb [ID: y] [ID: z]\r", "  c", "", "\t\r", "G [ID: g]"])
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(catalog_line, max_size=30), slice_lines=st.integers(1, 5))
+def test_headings_match_a_backward_scan(spark, lines, slice_lines):
+    import re
+
+    from tillroll.functions.expressions import TAG_PATTERN
+    from tillroll.sources.tables import TEXT_LINES
+
+    def heading_text(v):
+        t = v[:-1] if v.endswith("\r") else v
+        return t if t and t[0] not in " \t" else None
+
+    expected = []
+    for i, v in enumerate(lines):
+        above = [heading_text(u) for u in lines[:i] if heading_text(u) is not None]
+        for pos, m in enumerate(re.finditer(TAG_PATTERN, v), start=1):
+            expected.append(("f", i, pos, above[-1] if above else None, m.group(1)))
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], TEXT_LINES)
+    assert_same_rows(spark_rows(catalog.tagged_ids_with_heading(df, slice_lines)), expected)
+
+
+door_event = st.tuples(st.integers(0, 4 * 24 * 4), st.sampled_from(["1", "-1", "-1 ", "0"]), st.integers(1, 2))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(door_event, max_size=25))
+def test_intervals_match_a_sorted_walk(spark, rows):
+    start = dt.datetime(2024, 1, 1)
+    data = [(1, e, start + dt.timedelta(minutes=15 * q), k, start) for q, k, e in rows]
+    events = spark.createDataFrame(data, DOOR_EVENTS)
+    expected = []
+    for emp in {e for _, _, e in rows}:
+        kinds = {(q, 0 if k.rstrip() == "1" else 1) for q, k, e in rows if e == emp and k.rstrip() in ("1", "-1")}
+        ordered = sorted(kinds)
+        for (q, k), (q2, k2) in zip(ordered, ordered[1:]):
+            if k == 0 and k2 == 1:
+                expected.append((1, emp, start + dt.timedelta(minutes=15 * q), start + dt.timedelta(minutes=15 * q2),
+                                 15 * 60 * (q2 - q)))
+    assert_same_rows(spark_rows(staff.employee_presence_intervals(events)), expected)
