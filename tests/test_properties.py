@@ -236,3 +236,20 @@ def test_intervals_match_a_sorted_walk(spark, rows):
                 expected.append((1, emp, start + dt.timedelta(minutes=15 * q), start + dt.timedelta(minutes=15 * q2),
                                  15 * 60 * (q2 - q)))
     assert_same_rows(spark_rows(staff.employee_presence_intervals(events)), expected)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=line_rows)
+def test_pair_weighted_both_matches_pair_enumeration(spark, rows):
+    data = [
+        (c, dt.date(2023, m, 1), 1, g, 1, None if v is None else Decimal(v) / 100, dt.datetime(2024, 1, 1))
+        for c, m, g, v in rows
+    ]
+    lines = spark.createDataFrame(data, RECEIPT_LINES)
+    got = {r[0]: r[1] for r in spark_rows(baskets.basket_split_by_month(lines, "A", "B", as_written=True))}
+    for month in range(1, 13):
+        pairs = [(a, b) for a in rows for b in rows if a[0] == b[0] and a[2] == "A" and b[2] == "B" and a[1] == month]
+        a_amounts = [Decimal(a[3]) / 100 for a, _ in pairs if a[3] is not None]
+        b_amounts = [Decimal(b[3]) / 100 for _, b in pairs if b[3] is not None]
+        expected = sum(a_amounts) + sum(b_amounts) if a_amounts and b_amounts else Decimal(0)
+        assert got[month] == expected, (month, got[month], expected)
