@@ -253,3 +253,28 @@ def test_pair_weighted_both_matches_pair_enumeration(spark, rows):
         b_amounts = [Decimal(b[3]) / 100 for _, b in pairs if b[3] is not None]
         expected = sum(a_amounts) + sum(b_amounts) if a_amounts and b_amounts else Decimal(0)
         assert got[month] == expected, (month, got[month], expected)
+
+
+path_part = st.sampled_from(["data", "vol 1", "Отчёты", "_staging", ".cache", "", "a.txt"])
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(paths=st.lists(st.lists(path_part, min_size=1, max_size=5).map("/".join), min_size=1, max_size=12, unique=True))
+def test_folder_sizes_match_a_prefix_walk(spark, paths):
+    from collections import defaultdict
+
+    from tillroll.plans import files
+
+    listing = spark.createDataFrame(
+        [("file:/" + p, dt.datetime(2024, 1, 1), len(p), b"") for p in paths],
+        "path string, modification_time timestamp, length long, content binary",
+    )
+    totals = defaultdict(lambda: [0, 0])
+    for p in paths:
+        full = "/" + p
+        for i, ch in enumerate(full):
+            if ch == "/" and i > 0:
+                totals[full[:i]][0] += 1
+                totals[full[:i]][1] += len(p)
+    expected = [(f, f.count("/"), n, b) for f, (n, b) in totals.items()]
+    assert_same_rows(spark_rows(files.folder_sizes(listing)), expected)
