@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.statistics import text_statistics
+from tillroll.llm.statistics import text_statistics, with_statistics
 from tillroll.llm.tables import read_corpus_table
 from tillroll.session import ensure_checkpoint_dir
 
@@ -49,9 +49,9 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
 
 
-def features(stats: DataFrame) -> DataFrame:
-    """``doc_id`` and the FEATURES."""
-    return stats.select("doc_id", *[F.coalesce(F.expr(share), F.lit(0.0)).alias(name) for name, share in FEATURES.items()])
+def features(stats: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Column ``key`` and the FEATURES."""
+    return stats.select(key, *[F.coalesce(F.expr(share), F.lit(0.0)).alias(name) for name, share in FEATURES.items()])
 
 
 def tree_rules(description: str) -> list[Rule]:
@@ -99,22 +99,34 @@ def fit_rules(training: DataFrame, label: str = "label") -> Column:
     return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, terms, F.lit(float(model.intercept)))))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+def fit_quality(rows: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Column:
+    """Learn the score from ``rows`` (doc_id and the FEATURES) with a quality label.
+
+    Takes at most ``max_rows`` documents, those of the lowest id hashes, and
+    none that is held out.  Null labels are left out.
+    """
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out())
+    known = known.select("doc_id", F.col("quality").cast("double").alias("label"))
+    return fit_rules(rows.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``held_out``, ``score`` (0 to 1, higher for better texts) and ``predicted`` for every row of ``docs``.
 
-    Learns from at most ``max_rows`` labelled documents, those of the lowest
-    id hashes, and never from held-out ids.  Only the text enters the score.
-    Null and empty texts are scored by their zero statistics; null labels are
-    left out.
+    Only the text enters the score.  Null and empty texts are scored by their
+    zero statistics.  Repeated rows get the same score.  Other columns are
+    ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = features(text_statistics(docs).checkpoint())
-    known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", F.col("quality").cast("double").alias("label"))
-    training = rows.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    score = fit_rules(training)
-    return rows.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= THRESHOLD).cast("int")
-    )
+    scored = rows.select("doc_id", held_out().alias("held_out"), fit_quality(rows, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a score of at least THRESHOLD, with all their columns."""
+    score = fit_quality(features(text_statistics(docs)), labels)
+    return features(with_statistics(docs), "document").where(score >= THRESHOLD).select("document.*")
 
 
 def run_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

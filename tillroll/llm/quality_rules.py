@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.statistics import text_statistics
+from tillroll.llm.statistics import text_statistics, with_statistics
 from tillroll.llm.tables import read_corpus_table
 from tillroll.session import ensure_checkpoint_dir
 
@@ -76,34 +76,44 @@ def estimate_posteriors(counts: dict[tuple[bool, ...], int], rounds: int = 100)
     return posterior
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
-    """Statistics, ``base_failed``, the ``posterior`` of a good text and ``kept`` for every row.
-
-    Texts of fewer than ten words, or with over a fifth of their words in
-    repeated runs, fail whatever the votes say; null and empty texts are among
-    them.  Repeated rows get the same verdict.  Other columns are ignored.
-    """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    stats = text_statistics(docs).checkpoint()
+def judge(stats: DataFrame, seen: DataFrame) -> DataFrame:
+    """``stats`` with ``base_failed``, ``posterior`` and ``kept``, weighing the rules by their votes on ``seen``."""
     names = list(RULES)
-    counts = stats.select(*votes()).groupBy(*names).count().collect()
-    posteriors = estimate_posteriors({tuple(r[n] for n in names): r["count"] for r in counts}) if counts else {}
-    table = spark.createDataFrame(
+    counts = seen.select(*votes()).groupBy(*names).count().collect()
+    posteriors = estimate_posteriors({tuple(r[n] for n in names): r["count"] for r in counts})
+    # One row per combination of votes.
+    table = stats.sparkSession.createDataFrame(
         [(*v, p) for v, p in posteriors.items()], ", ".join(f"{n} boolean" for n in names) + ", posterior double"
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
         stats.select("*", *votes())
         .join(F.broadcast(table), names)
+        .drop(*names)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("posterior") >= MIN_POSTERIOR))
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "posterior"
-        )
     )
 
 
+def judge_quality(docs: DataFrame) -> DataFrame:
+    """Statistics, ``base_failed``, the ``posterior`` of a good text and ``kept`` for every row.
+
+    Texts of fewer than ten words, or with over a fifth of their words in
+    repeated runs, fail whatever the votes say; null and empty texts are among
+    them.  Repeated rows get the same verdict.  Other columns are ignored.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    stats = text_statistics(docs).checkpoint()
+    return judge(stats, stats).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "posterior"
+    )
+
+
+def drop_by_rules(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    return judge(with_statistics(docs), text_statistics(docs)).where("kept").select("document.*")
+
+
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document."""
     return judge_quality(read_corpus_table(spark, data_dir, "documents"))

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.arrays import scramble, segment_hashes, text_blocks, windows, words
 
@@ -94,8 +96,29 @@ def _distinct(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(owner, minlength=n)
 
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as one column ``document``, with the STATISTICS of its ``text`` beside it.
+
+    A null text counts as empty and has zeros.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = batch.column(0)
+            for row, data, offsets in text_blocks(documents.field("text")):
+                found = block_statistics(data, offsets)
+                columns = [pa.array(found[name].astype(np.int64)) for name in STATISTICS]
+                yield pa.RecordBatch.from_arrays(
+                    [documents.slice(row, len(offsets) - 1), *columns], ["document", *STATISTICS]
+                )
+
+    rows = docs.select(F.struct("*").alias("document"))
+    schema = T.StructType(rows.schema.fields + [T.StructField(name, T.LongType()) for name in STATISTICS])
+    return rows.mapInArrow(measure, schema)
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, the STATISTICS) for every row; a null text counts as empty and has zeros."""
+    """(doc_id, the STATISTICS) for every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
