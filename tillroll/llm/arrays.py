@@ -16,10 +16,10 @@ import pandas as pd
 import pyarrow as pa
 
 # Bytes per block: bounds the temporary arrays; a longer text makes a longer block.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 # Entries a worker keeps of pieces it has encoded; beyond it starts afresh.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
 
 # The Unicode White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
