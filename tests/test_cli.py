@@ -6,14 +6,12 @@ import os
 import subprocess
 import sys
 
-from conftest import data_root
-
 
 def test_runner_writes_parquet(spark, workdir):
     out = os.path.join(workdir, "top")
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run(
-        [sys.executable, "-m", "tillroll", "top_products_by_region", os.path.join(data_root(), "sf0.001"), out,
+        [sys.executable, "-m", "tillroll", "top_products_by_region", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), out,
          "--master", "local[2]"],
         check=True, cwd=repo, timeout=600, capture_output=True,
     )

@@ -165,3 +165,33 @@ def test_upsert_replaces_keys_and_survives_a_replay(spark, workdir):
     write(second, 1)  # the same batch again after a stop
     got = spark_rows(read_upserted(spark, path, jobs.DAILY_REVENUE))
     assert_same_rows(got, [(1, d1, Decimal("15.00"), 2), (2, d1, Decimal("5.00"), 1), (None, d1, Decimal("3.00"), 2), (3, d2, None, 1)])
+
+
+def test_upsert_survives_a_batch_stopped_half_way(spark, workdir):
+    """Rows of untouched keys stay when a batch is broken off and replayed."""
+    import os
+
+    from pyspark.sql import types as T
+
+    from tillroll.streaming.core import read_upserted, upsert_writer
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    path = os.path.join(workdir, "table")
+    write = upsert_writer(path, ["k"], schema, buckets=1)
+    write(spark.createDataFrame([(1, 1), (2, 1)], schema), 0)
+    write(spark.createDataFrame([(1, 2)], schema), 1)
+    # The stop: the second batch's version of the bucket holds less than it should.
+    half = spark.createDataFrame([(1, 2, 1)], "k long, v long, batch_id long")
+    half.write.mode("overwrite").parquet(f"{path}/key_bucket=0/slot=1")
+    write(spark.createDataFrame([(1, 2)], schema), 1)
+    assert sorted(map(tuple, read_upserted(spark, path, schema).collect())) == [(1, 2), (2, 1)]
+
+
+def test_streams_read_folders_of_part_files(spark, data_dir, workdir):
+    """A table stored as several part files gives the same rows as one stored as a file."""
+    from tillroll.sources.tables import read_table
+    from tillroll.streaming.jobs import run_stream_late_receipt_lines
+
+    for name in ("receipt_lines",):
+        read_table(spark, data_dir, name).repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    assert run_stream_late_receipt_lines(spark, workdir).count() == run_stream_late_receipt_lines(spark, data_dir).count() > 0

@@ -43,20 +43,14 @@ def percent_of(part: Column, total: Column) -> Column:
     )
     signed = hundredths * F.signum(part_cents).cast("long") * F.signum(total_cents).cast("long")
     value = signed.cast("decimal(20,0)") * F.lit(Decimal("0.01"))
-    # decimal(12,2) holds shares below 10^10 percent; larger ones are NULL.
+    # decimal(12,2) holds shares below 10^10 percent after rounding; larger ones are NULL.
     in_range = F.abs(part_cents) < F.abs(total_cents) * F.lit(10**8)
-    return F.when((total_cents != 0) & in_range, value.cast("decimal(12,2)"))
+    return F.when((total_cents != 0) & in_range, F.when(hundredths < 10**12, value.cast("decimal(12,2)")))
 
 
 def money_sum(amount: Column) -> Column:
-    """Sum of a ``decimal(18,2)`` amount as ``decimal(28,2)``, added up as integer cents.
-
-    A long sum runs as primitive generated code; a ``decimal(28,2)`` buffer
-    needs arbitrary-precision objects per group.  Exact for two-decimal
-    amounts; an overflow of the long raises under ANSI mode.
-    """
-    cents = F.sum((amount * 100).cast("long"))
-    return (cents.cast("decimal(28,0)") / 100).cast("decimal(28,2)")
+    """Sum of a ``decimal(18,2)`` amount as ``decimal(28,2)``."""
+    return F.sum(amount.cast("decimal(18,2)")).cast("decimal(28,2)")
 
 
 def trimmed_type(event_type: Column) -> Column:

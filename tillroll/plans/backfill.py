@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import keyed_int
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import ensure_checkpoint_dir, run_folder
 from tillroll.sources.tables import read_table
 
 BACKFILL_AS_OF = "2024-12-31"
@@ -138,4 +138,7 @@ def append_sales(new_rows: DataFrame, table_path: str) -> None:
 
 
 def run_backfill_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backfill_sales(read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops"))
+    """Append the missing sales to a fresh table; returns what it holds."""
+    folder = run_folder(spark, "backfill_sales")
+    append_sales(backfill_sales(read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops")), folder)
+    return spark.read.parquet(folder)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import TAG_PATTERN, tag_pattern
+from tillroll.session import run_folder
 from tillroll.sources.sinks import write_text_lines
 from tillroll.sources.tables import read_table
 
@@ -132,7 +133,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_extract_tagged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_tagged_ids(_lines(spark, data_dir))
+    """Extract the ids and write them to a fresh text folder; returns them with their places."""
+    ids = extract_tagged_ids(_lines(spark, data_dir))
+    write_ids(ids, run_folder(spark, "extract_tagged_ids"))
+    return ids
 
 
 def run_tag_id_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

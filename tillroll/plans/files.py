@@ -19,7 +19,7 @@ from tillroll.functions.expressions import (
     size_in_mb,
     strip_file_scheme,
 )
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import ensure_checkpoint_dir, run_folder
 from tillroll.sources.sinks import CSV_OPTIONS, append_csv
 from tillroll.sources.tables import read_table
 
@@ -160,6 +160,7 @@ def read_inventory_csv(spark: SparkSession, inventory_folder: str) -> DataFrame:
         spark.read.schema(INVENTORY_SCHEMA)
         .options(**CSV_OPTIONS)
         .option("header", "false")
+        .option("multiLine", "true")
         .csv(inventory_folder)
         .select(*INVENTORY_SCHEMA.fieldNames())
     )
@@ -253,11 +254,18 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_inventory(_files(spark, data_dir))
+    """Append the inventory to a fresh CSV folder; returns what it holds."""
+    folder = run_folder(spark, "file_inventory")
+    append_inventory_csv(file_inventory(_files(spark, data_dir)), folder)
+    return read_inventory_csv(spark, folder)
 
 
 def run_file_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_inventory_incremental(_files(spark, data_dir))
+    """Make one restartable run per scan time into a fresh CSV folder; returns what it holds."""
+    out = run_folder(spark, "file_inventory_incremental")
+    for scan_ts in INCREMENTAL_SCAN_TIMES:
+        run_inventory_increment(spark, _files(spark, data_dir), f"{out}/inventory", f"{out}/cutoffs", scan_ts)
+    return read_inventory_csv(spark, f"{out}/inventory")
 
 
 def run_file_inventory_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each load reads its feed with the declared schema, gives every row a reject
 reason (NULL when it is accepted), and writes accepted and rejected rows to
 the table and to a quarantine.  Both writes go to a partition named by the
-load id with dynamic partition overwrite: a load repeated after a stop
+load id, which a repeated load replaces: a load repeated after a stop
 rewrites its own partition, so every input row lands exactly once.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.audits import audit_foreign_key, audit_primary_key, text_length, too_long
-from tillroll.sources.sinks import write_partitions
+from tillroll.session import run_folder
+from tillroll.sources.sinks import write_partition
 from tillroll.sources.tables import DOOR_EVENTS, RECEIPT_LINES, SHOPS, read_table
 
 NAME_LIMIT = 50
@@ -87,9 +88,8 @@ def write_load(validated: DataFrame, table_path: str, quarantine_path: str, load
     Both land in partition ``load_id=<load_id>``; repeating the load replaces
     that partition and nothing else.
     """
-    tag = F.lit(load_id).alias("load_id")
-    write_partitions(accepted(validated).select("*", tag), table_path, "load_id")
-    write_partitions(rejected(validated).select("*", tag), quarantine_path, "load_id")
+    write_partition(accepted(validated), table_path, "load_id", load_id)
+    write_partition(rejected(validated), quarantine_path, "load_id", load_id)
 
 
 def overwrite_table(validated: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -205,15 +205,26 @@ def receipt_number_reuse(sales: DataFrame) -> DataFrame:
 
 
 def run_load_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_receipt_lines(read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops"))
+    """Load the sales lines into a fresh table beside a quarantine; returns the table."""
+    out = run_folder(spark, "load_receipt_lines")
+    lines = validate_receipt_lines(read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops"))
+    write_load(lines, f"{out}/table", f"{out}/quarantine", "initial")
+    return spark.read.schema(RECEIPT_LINES).parquet(f"{out}/table").select(*RECEIPT_LINES.fieldNames())
 
 
 def run_load_door_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_door_events(read_table(spark, data_dir, "door_events"), read_table(spark, data_dir, "shops"))
+    """Load the door events into a fresh table beside a quarantine; returns the table."""
+    out = run_folder(spark, "load_door_events")
+    events = validate_door_events(read_table(spark, data_dir, "door_events"), read_table(spark, data_dir, "shops"))
+    write_load(events, f"{out}/table", f"{out}/quarantine", "initial")
+    return spark.read.schema(DOOR_EVENTS).parquet(f"{out}/table").select(*DOOR_EVENTS.fieldNames())
 
 
 def run_load_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_shops(read_table(spark, data_dir, "shops"))
+    """Load the shops into a fresh table beside a quarantine; returns the table."""
+    out = run_folder(spark, "load_shops")
+    overwrite_table(validate_shops(read_table(spark, data_dir, "shops")), f"{out}/table", f"{out}/quarantine")
+    return spark.read.schema(SHOPS).parquet(f"{out}/table")
 
 
 def run_audit_sales_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

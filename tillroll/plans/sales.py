@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import keyed_uniform, money_sum, percent_of
 from tillroll.plans.expected_sql import pct_sql
+from tillroll.session import run_folder
 from tillroll.sources.tables import read_table
 
 
@@ -484,7 +485,11 @@ def run_store_days_without_sales(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_enrich_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_receipt_lines(*_sales_shops(spark, data_dir))
+    """Publish the enriched lines to a fresh table partitioned by day; returns what it holds."""
+    enriched = enrich_receipt_lines(*_sales_shops(spark, data_dir))
+    folder = run_folder(spark, "enrich_receipt_lines")
+    publish_enriched_sales(enriched, folder)
+    return spark.read.schema(enriched.schema).parquet(folder).select(*enriched.columns)
 
 
 def run_sample_receipts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

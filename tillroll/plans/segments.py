@@ -47,13 +47,13 @@ def store_features(sales: DataFrame, events: DataFrame, top_products: int = TOP_
     mix = (
         lines.join(best, "good_name", "left")
         .groupBy("store_id")
-        .agg((F.sum(F.when(F.col("best"), F.col("amount")).otherwise(0)) / F.sum("amount")).cast("double").alias(
+        .agg(F.coalesce(F.try_divide(F.sum(F.when(F.col("best"), F.col("amount")).otherwise(0)), F.sum("amount")), F.lit(0)).cast("double").alias(
             "best_seller_share"
         ))
     )
     weekday = lines.groupBy("store_id").agg(
         *[
-            (F.sum(F.when(F.weekday("sales_date") == d, F.col("amount")).otherwise(0)) / F.sum("amount"))
+            F.coalesce(F.try_divide(F.sum(F.when(F.weekday("sales_date") == d, F.col("amount")).otherwise(0)), F.sum("amount")), F.lit(0))
             .cast("double")
             .alias(f"share_wd{d}")
             for d in range(7)

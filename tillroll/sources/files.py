@@ -30,7 +30,8 @@ def _file_lines(files: DataFrame) -> DataFrame:
     # A final LF ends the last line rather than starting an empty one.
     lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return files.select(
-        F.input_file_name().alias("file_name"),
+        # Spark gives the name percent-encoded; a plus sign in it is meant as such.
+        F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.posexplode(lines).alias("line_no", "value"),
     ).select("file_name", F.col("line_no").cast("long"), "value")
 

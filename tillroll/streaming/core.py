@@ -1,11 +1,10 @@
 """Streaming sources and exactly-once sinks shared by the streaming jobs.
 
-Sinks write every micro-batch into a partition named by its batch id with
-dynamic partition overwrite.  After a failure Spark replays a batch with the
+Sinks write every micro-batch over a partition named by its batch id.  After a failure Spark replays a batch with the
 same id and the same input (the file source logs its offsets before the batch
 runs), so the replay replaces its own partition: each input row is written
 exactly once.  Keyed results are upserted into a table bucketed by a hash
-of the key: each batch rewrites only the buckets it touches.
+of the key: each batch writes a new version of the buckets it touches.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.sinks import write_partitions
+from tillroll.sources.sinks import write_partition, write_partitions
 
 BATCH_COL = "batch_id"
 
@@ -40,62 +39,79 @@ def stream_table(
 
 
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch into its own partition of ``path``."""
+    """A ``foreachBatch`` function writing each batch into its own partition of ``path``.
+
+    A replayed batch replaces that partition even if it has no rows now.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn(BATCH_COL, F.lit(batch_id)), path, BATCH_COL, fmt)
+        write_partition(batch, path, BATCH_COL, str(batch_id), fmt)
 
     return write
 
 
 BUCKET_COL = "key_bucket"
+SLOT_COL = "slot"
 
 
 def upsert_writer(path: str, keys: list[str], schema: T.StructType, buckets: int = 64) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch into a keyed Parquet table.
 
-    The table is partitioned into ``buckets`` hash buckets of the key.  A
-    batch reads only the buckets its rows fall in, replaces the rows whose key
-    it carries (NULL keys match each other) and rewrites just those buckets
-    with dynamic partition overwrite.  Batches carry whole values, not
-    increments, so a replayed batch leaves the same table, and the table holds
-    one row per key however long the stream runs.
+    The table is partitioned into ``buckets`` hash buckets of the key, each
+    with two slots.  A batch merges its rows with the newest version of the
+    buckets it touches (NULL keys match each other) and writes the result to
+    the other slot, so the version it read stays until the next change.  A
+    batch that was stopped half-way is replayed from versions of earlier
+    batches only and writes over what it had left.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         updates = batch.select(*schema.fieldNames()).withColumn(BUCKET_COL, bucket).persist()
         try:
-            existing = _read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())]))
-            touched = updates.select(BUCKET_COL).distinct()
-            kept = existing.join(touched, BUCKET_COL, "left_semi").alias("e").join(
+            stored = _stored_versions(batch.sparkSession, path, schema).where(F.col(BATCH_COL) < batch_id)
+            newest = _newest(stored).join(updates.select(BUCKET_COL).distinct(), BUCKET_COL, "left_semi")
+            kept = stored.join(newest, [BUCKET_COL, BATCH_COL, SLOT_COL], "left_semi").alias("e").join(
                 updates.alias("u"),
                 [F.col(f"e.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys],
                 "left_anti",
             )
-            merged = kept.unionByName(updates)
-            write_partitions(merged, path, BUCKET_COL)
+            merged = kept.select(*schema.fieldNames(), BUCKET_COL).unionByName(updates)
+            free = newest.select(BUCKET_COL, (1 - F.col(SLOT_COL)).alias(SLOT_COL))
+            versions = (
+                merged.join(free, BUCKET_COL, "left")
+                .withColumn(SLOT_COL, F.coalesce(SLOT_COL, F.lit(0)))
+                .withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+            )
+            # One file per bucket.
+            write_partitions(versions.repartition(BUCKET_COL), path, [BUCKET_COL, SLOT_COL])
         finally:
             updates.unpersist()
 
     return write
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _newest(stored: DataFrame) -> DataFrame:
+    """Bucket, batch and slot of each bucket's newest version."""
+    latest = stored.groupBy(BUCKET_COL).agg(F.max(F.struct(BATCH_COL, SLOT_COL)).alias("latest"))
+    return latest.select(BUCKET_COL, "latest.*")
+
+
+def _stored_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    columns = [T.StructField(BATCH_COL, T.LongType())] + [T.StructField(c, T.IntegerType()) for c in (BUCKET_COL, SLOT_COL)]
+    full = T.StructType([*schema.fields, *columns])
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(full).parquet(path)
     except Exception as err:  # no batch has been written yet
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], full)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The current rows of a table written by ``upsert_writer``."""
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BUCKET_COL, T.IntegerType())])).parquet(
-        path
-    ).drop(BUCKET_COL)
+    stored = _stored_versions(spark, path, schema)
+    return stored.join(_newest(stored), [BUCKET_COL, BATCH_COL, SLOT_COL], "left_semi").select(*schema.fieldNames())
 
 
 def run_to_completion(query_builder, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -72,8 +72,13 @@ TAGGED_IDS = T.StructType(
 )
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    return stream_table(spark, data_dir, schema, f"{name}.parquet", max_files)
+# Files per micro-batch of the runners: bounds what one batch holds, not what is read.
+MAX_FILES_PER_BATCH = 256
+
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    # As a pattern, the path matches a single file as well as a folder of part files.
+    return stream_table(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=max_files)
 
 
 # -- receipt lines -----------------------------------------------------------------
