@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import scramble, segment_hashes, text_blocks, windows, words
@@ -30,6 +30,9 @@ GROUPS = 24
 PARTS = 3
 GROUP_SHINGLES = 6
 
+# Under signatures of up to so many documents, all pairs between components are candidates.
+SMALL_GROUP = 32
+
 # Up to so many ids go to every executor (16 MB); more are joined by a shuffle of the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -149,29 +152,113 @@ def shingle_arrays(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (doc_id, other) that share a signature and whose sizes allow a link.
+def shared_signatures(sets: DataFrame) -> DataFrame:
+    """(signature, n_sharing, doc_id, n_shingles) for signatures that several documents have."""
+    signed = sets.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles")
+    return signed.withColumn("n_sharing", F.count(F.lit(1)).over(Window.partitionBy("signature"))).where("n_sharing > 1")
+
+
+def _sizes_allow(one: str, other: str) -> Column:
+    return 100 * F.least(one, other) >= PERCENT * F.greatest(one, other)
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("doc_id"), F.least(one, other).alias("other")]
+
+
+def with_centrality(shared: DataFrame) -> DataFrame:
+    """Add how often all signatures of a document are shared, which is most for the middle of a group of variants."""
+    return shared.join(shared.groupBy("doc_id").agg(F.sum("n_sharing").alias("centrality")), "doc_id")
+
 
-    Under each signature every document is paired with two others, the first
-    by id and the first by a hash of the id, so pairs grow with the documents
-    and not with the square of a group.  Similar documents share many
-    signatures, mostly with few others, and so meet directly or by way of
-    documents similar to both.
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (doc_id, other) of each document with three that stand for a signature.
+
+    These are the first by id, the first by a hash of the id, and the most
+    central one, which variants of one text resemble more than each other.
+    So pairs grow with the documents and not with the square of a group.
     """
-    signed = sets.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles")
-    mine = F.struct("doc_id", "n_shingles")
-    hashed = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "n_shingles")
-    sharing = Window.partitionBy("signature")
-    met = signed.select(
-        "doc_id", "n_shingles", F.min(mine).over(sharing).alias("first"), F.min(hashed).over(sharing).alias("second")
+    mine = ["doc_id", "n_shingles"]
+    standing = (
+        shared.groupBy("signature")
+        .agg(
+            F.min(F.struct(*mine)).alias("first"),
+            F.min(F.struct(F.xxhash64("doc_id").alias("order"), *mine)).alias("second"),
+            F.max(F.struct("centrality", *mine)).alias("central"),
+        )
+        .select("signature", F.array("first", *(F.struct(f"{c}.doc_id", f"{c}.n_shingles") for c in ("second", "central"))).alias("others"))
+    )
+    return (
+        shared.join(standing, "signature")
+        .select(*mine, F.explode("others").alias("other"))
+        .where((F.col("other.doc_id") != F.col("doc_id")) & _sizes_allow("n_shingles", "other.n_shingles"))
+        .select(*_pair("doc_id", "other.doc_id"))
+        .distinct()
+    )
+
+
+def mixed_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """(signature, n_sharing, doc_id, n_shingles, label, hub) for signatures whose documents are in several components.
+
+    ``hub`` is the most central document of the component that most of the group is in.
+    """
+    rows = (
+        shared.where("n_sharing > 2")
+        .join(labels.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")
+        .withColumn("label", F.coalesce("label", "doc_id"))
+    )
+    hubs = (
+        rows.groupBy("signature", "label")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("centrality", "doc_id")).alias("hub"))
+        .groupBy("signature")
+        .agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "hub")).alias("main"))
+        .where("components > 1")
+        .select("signature", F.col("main.hub.doc_id").alias("hub"))
+    )
+    return rows.join(hubs, "signature").select("signature", "n_sharing", "doc_id", "n_shingles", "label", "hub")
+
+
+def _between_components(rows: DataFrame, *keys: str) -> DataFrame:
+    """Pairs of rows, ``a`` and ``b``, with equal keys, whose documents are in two components and have sizes that allow a link."""
+    condition = (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
+    for key in keys:
+        condition &= F.col(f"a.{key}") == F.col(f"b.{key}")
+    return rows.alias("a").join(rows.alias("b"), condition & _sizes_allow("a.n_shingles", "b.n_shingles"))
+
+
+def _enough(common: Column, total: Column) -> Column:
+    return 100 * common >= PERCENT * (total - common)
+
+
+def remaining_pairs(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (doc_id, other) of mixed groups that may still link two components; none that links is left out.
+
+    Small groups give all such pairs.  In large groups every set is split into
+    what it shares with the hub and what it has besides.  Two sets overlap in
+    no more than the smaller of the parts shared with the hub, and what they
+    have in common besides, which is counted.  Pairs for which that is enough
+    are candidates.
+    """
+    pair = _pair("a.doc_id", "b.doc_id")
+    small = _between_components(mixed.where(F.col("n_sharing") <= SMALL_GROUP), "signature").select(*pair)
+    large = mixed.where(F.col("n_sharing") > SMALL_GROUP)
+    members = ["doc_id", "hub", "n_shingles", "label"]
+    hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    split = (
+        large.select(*members).distinct().join(sets, "doc_id").join(hub_sets, "hub")
+        .select(*members, F.array_except("shingles", "hub_shingles").alias("besides"))
+        .withColumn("with_hub", F.col("n_shingles") - F.size("besides"))
+        .checkpoint()
+    )
+    with_hub, total = F.least("a.with_hub", "b.with_hub"), F.col("a.n_shingles") + F.col("b.n_shingles")
+    by_hub = _between_components(large.join(split.select("doc_id", "hub", "with_hub"), ["doc_id", "hub"]), "signature")
+    besides = _between_components(split.withColumn("shingle", F.explode("besides")).drop("besides"), "hub", "shingle")
+    by_both = besides.groupBy("a.hub", *pair).agg(
+        (F.max(with_hub) + F.count(F.lit(1))).alias("common"), F.max(total).alias("total")
     )
-    others = F.array("first", F.struct(F.col("second.doc_id"), F.col("second.n_shingles")))
-    small, large = F.least("n_shingles", "other.n_shingles"), F.greatest("n_shingles", "other.n_shingles")
     return (
-        met.where((F.col("first.doc_id") != F.col("doc_id")) | (F.col("second.doc_id") != F.col("doc_id")))
-        .select("doc_id", "n_shingles", F.explode(others).alias("other"))
-        .where((F.col("other.doc_id") != F.col("doc_id")) & (100 * small >= PERCENT * large))
-        .select(F.greatest("doc_id", "other.doc_id").alias("doc_id"), F.least("doc_id", "other.doc_id").alias("other"))
+        small.union(by_hub.where(_enough(with_hub, total)).select(*pair))
+        .union(by_both.where(_enough(F.col("common"), F.col("total"))).select("doc_id", "other"))
         .distinct()
     )
 
@@ -181,11 +268,8 @@ def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets overlap by at least PERCENT of their union."""
-    wanted = pairs.select("doc_id").union(pairs.select("other")).distinct()
-    # Of rows that share an id, any stands for the document.
-    sets = shingle_arrays(_matching(docs.select("doc_id", "text"), wanted, "left_semi")).checkpoint()
     both = pairs.join(sets, "doc_id").join(
         sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other"
     )
@@ -194,6 +278,12 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * union).select("doc_id", "other")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(node, label) of every document that has a link."""
+    edges = links.select(F.col("doc_id").alias("src"), F.col("other").alias("dst"))
+    return connected_components(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct(), edges)
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -212,11 +302,15 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy(*sets)
         .agg(F.min("doc_id").alias("doc_id"), F.first("signatures").alias("signatures"))
     )
-    pairs = candidate_pairs(classes).checkpoint()
-    links = linked_pairs(pairs, docs).checkpoint()
-    edges = links.select(F.col("doc_id").alias("src"), F.col("other").alias("dst"))
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    labels = connected_components(nodes, edges)
+    shared = shared_signatures(classes).checkpoint()
+    # Of rows that share an id, any stands for the document.
+    sharing = shared.select("doc_id").distinct()
+    shingles = shingle_arrays(_matching(docs.select("doc_id", "text"), sharing, "left_semi")).checkpoint()
+    shared = with_centrality(shared)
+    links = linked_pairs(central_pairs(shared), shingles).checkpoint()
+    mixed = mixed_groups(shared, _components(links)).checkpoint()
+    found = linked_pairs(remaining_pairs(mixed, shingles), shingles)
+    labels = _components(links.union(found).checkpoint())
     members = (
         signed.where("n_shingles > 0 and doc_id is not null").groupBy(*sets).agg(F.min("doc_id").alias("node"))
         .join(labels, "node", "left")
