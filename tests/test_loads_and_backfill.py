@@ -145,16 +145,18 @@ def test_declared_table_appends_by_name(spark, workdir):
     assert spark_rows(spark.table("shops_test_table")) == [(1, "Store 01", "Region 01")] * 2
 
 
-def test_backfill_grid_path_gives_the_same_rows(spark, monkeypatch):
+def test_backfill_gives_the_same_rows_with_one_chunk_and_with_many(spark, monkeypatch):
     shops = backfill.build_store_dimension(spark, regions=2, stores_per_region=2)
     # Made-up sales: three products, some sold in the period.
     rows = [(i, dt.date(2023, 10, 1 + i % 20), 1 + i % 4, f"P{i % 3}", 1, Decimal("2.00"), None) for i in range(30)]
     sales = spark.createDataFrame(rows, RECEIPT_LINES)
-    by_catalogue = spark_rows(backfill.backfill_sales(sales, shops, as_of="2023-11-06", months=1))
-    monkeypatch.setattr(backfill, "CATALOGUE_MAX", 0)
-    by_grid = spark_rows(backfill.backfill_sales(sales, shops, as_of="2023-11-06", months=1))
-    assert len(by_catalogue) == 4 * 32 * 3 - len({(r[1], r[2], r[3]) for r in rows if r[1] >= dt.date(2023, 10, 6)})
-    assert_same_rows(by_grid, by_catalogue)
+    one_chunk = spark_rows(backfill.backfill_sales(sales, shops, as_of="2023-11-06", months=1))
+    monkeypatch.setattr(backfill, "CHUNK_PRODUCTS", 1)
+    many_chunks = spark_rows(backfill.backfill_sales(sales, shops, as_of="2023-11-06", months=1))
+    n = 4 * 32 * 3 - len({(r[1], r[2], r[3]) for r in rows if r[1] >= dt.date(2023, 10, 6)})
+    for found in (one_chunk, many_chunks):
+        assert sorted(r[0] for r in found) == list(range(30, 30 + n))
+    assert_same_rows([r[1:] for r in many_chunks], [r[1:] for r in one_chunk])
 
 
 def test_door_event_load_and_shop_overwrite(spark, data_dir, workdir):

@@ -24,8 +24,8 @@ from tillroll.sources.tables import read_table
 
 BACKFILL_AS_OF = "2024-12-31"
 
-# Largest product catalogue handled as one array per store and day.
-CATALOGUE_MAX = 100_000
+# Products of the catalogue that are compared with a store's day at a time.
+CHUNK_PRODUCTS = 4_096
 
 # Labels of the default store dimension: a prefix and a zero-padded number.
 REGION_LABEL = "Region "
@@ -67,10 +67,11 @@ def backfill_sales(
     """New sales rows for the day, store and product combinations not yet present.
 
     Days run from ``as_of`` minus ``months`` months to ``as_of``, inclusive.
-    Receipt numbers are dense from the highest existing number plus one:
-    offsets per day (a window over the period's days), per store within a
-    day, and per product within a store and day, so every window is
-    partitioned and bounded.
+    The catalogue is split into chunks by a hash of the name.  How many
+    products of a chunk a store's day lacks is the chunk's size less the
+    products sold, so receipt numbers, dense from the highest existing number
+    plus one, follow from counts: offsets per day, per store and chunk within
+    a day, and the product's position among the missing ones.
     """
     end = F.to_date(F.lit(str(as_of)))
     start = F.add_months(end, -months)
@@ -78,50 +79,58 @@ def backfill_sales(
     # row per product, checkpointed so the fact is scanned once for both.
     ensure_checkpoint_dir(sales.sparkSession)
     per_product = sales.groupBy("good_name").agg(F.max("check_num").alias("top")).checkpoint()
-    products = per_product.where(F.col("good_name").isNotNull()).select("good_name")
-    store_days = shops.select("store_id", F.explode(F.sequence(start, end)).alias("sales_date"))
-    present = sales.where(F.col("sales_date").between(start, end) & F.col("good_name").isNotNull()).select(
-        "sales_date", "store_id", "good_name"
+    n_products, top = per_product.agg(F.count("good_name"), F.coalesce(F.max("top"), F.lit(0))).first()
+    n_chunks = max(1, -(-n_products // CHUNK_PRODUCTS))
+    chunk = F.pmod(F.xxhash64("good_name"), F.lit(n_chunks)).cast("int").alias("chunk")
+    catalogue = (
+        per_product.where(F.col("good_name").isNotNull())
+        .groupBy(chunk)
+        .agg(F.array_sort(F.collect_list("good_name")).alias("products"))
+    )
+    keys = ["sales_date", "store_id", "chunk"]
+    # Read twice, for the counts and for the rows.
+    sold = (
+        sales.where(F.col("sales_date").between(start, end) & F.col("good_name").isNotNull())
+        .groupBy("sales_date", "store_id", chunk)
+        .agg(F.collect_set("good_name").alias("sold"))
+        .checkpoint()
+    )
+    store_days = (
+        shops.where(F.col("store_id").isNotNull())
+        .select("store_id")
+        .distinct()
+        .select("store_id", F.explode(F.sequence(start, end)).alias("sales_date"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("chunk"))
+    )
+    missing = (
+        store_days.join(catalogue.select("chunk", F.size("products").alias("n_products")), "chunk")
+        .join(sold.select(*keys, F.size("sold").alias("n_sold")), keys, "left")
+        .select(*keys, (F.col("n_products") - F.coalesce("n_sold", F.lit(0))).alias("n"))
     )
-    keys = ["sales_date", "store_id"]
-    if products.count() <= CATALOGUE_MAX:
-        # Per store and day, the missing products are the catalogue less the
-        # products sold: only missing rows are ever produced.  The catalogue
-        # is one array of checked size; a day's sold set is at most that big.
-        catalogue = products.agg(F.array_sort(F.collect_list("good_name"))).scalar()
-        sold = present.groupBy(*keys).agg(F.collect_set("good_name").alias("sold"))
-        missing = store_days.join(sold, keys, "left").select(
-            *keys,
-            F.explode(F.array_except(catalogue, F.coalesce("sold", F.array().cast("array<string>")))).alias(
-                "good_name"
-            ),
-        )
-    else:
-        # A catalogue too large to copy: the full grid, less the sold rows.
-        grid = store_days.crossJoin(products)
-        missing = grid.join(present.distinct(), [*keys, "good_name"], "left_anti")
-    # The missing rows are the output; checkpointed because the numbering
-    # reads them three times (rows, per-store offsets, per-day offsets).
-    missing = missing.checkpoint()
-
-    per_store_day = missing.groupBy("sales_date", "store_id").agg(F.count(F.lit(1)).alias("n"))
     by_day = Window.orderBy("sales_date").rowsBetween(Window.unboundedPreceding, -1)
     day_offsets = (
-        per_store_day.groupBy("sales_date")
+        missing.groupBy("sales_date")
         .agg(F.sum("n").alias("n_day"))
         .select("sales_date", F.coalesce(F.sum("n_day").over(by_day), F.lit(0)).alias("day_offset"))
     )
-    in_day = Window.partitionBy("sales_date").orderBy("store_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_store_day.select(
-        "sales_date", "store_id", F.coalesce(F.sum("n").over(in_day), F.lit(0)).alias("store_offset")
-    ).join(day_offsets, "sales_date")
-    in_store = Window.partitionBy("sales_date", "store_id").orderBy("good_name")
-    base = per_product.select(F.coalesce(F.max("top"), F.lit(0))).scalar()
+    in_day = Window.partitionBy("sales_date").orderBy("store_id", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = missing.select(*keys, F.coalesce(F.sum("n").over(in_day), F.lit(0)).alias("store_offset")).join(
+        day_offsets, "sales_date"
+    )
+    nothing = F.array().cast("array<string>")
+    rows = (
+        offsets.join(sold, keys, "left")
+        .join(catalogue, "chunk")
+        .select(
+            "sales_date",
+            "store_id",
+            (top + 1 + F.col("day_offset") + F.col("store_offset")).alias("first_num"),
+            F.posexplode(F.array_except("products", F.coalesce("sold", nothing))).alias("position", "good_name"),
+        )
+    )
     key = [F.col("sales_date"), F.col("store_id"), F.col("good_name")]
-    return missing.join(offsets, ["sales_date", "store_id"]).select(
-        (base + F.col("day_offset") + F.col("store_offset") + F.row_number().over(in_store))
-        .cast("long")
-        .alias("check_num"),
+    return rows.select(
+        (F.col("first_num") + F.col("position")).cast("long").alias("check_num"),
         "sales_date",
         "store_id",
         "good_name",
