@@ -29,15 +29,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = (
+        lower = F.least("label", F.coalesce("offer", "label"))
+        labels = (
             labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+            .select("node", lower.alias("label"), (lower != F.col("label")).alias("changed"))
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels
+        if labels.where("changed").isEmpty():
+            return labels.drop("changed")
