@@ -172,27 +172,17 @@ def with_centrality(shared: DataFrame) -> DataFrame:
 
 
 def central_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (doc_id, other) of each document with three that stand for a signature.
+    """Pairs (doc_id, other) of each document with the most central one under each of its signatures.
 
-    These are the first by id, the first by a hash of the id, and the most
-    central one, which variants of one text resemble more than each other.
-    So pairs grow with the documents and not with the square of a group.
+    Variants of one text resemble the middle of their group more than each
+    other, and pairs grow with the documents, not with the square of a group.
     """
     mine = ["doc_id", "n_shingles"]
-    standing = (
-        shared.groupBy("signature")
-        .agg(
-            F.min(F.struct(*mine)).alias("first"),
-            F.min(F.struct(F.xxhash64("doc_id").alias("order"), *mine)).alias("second"),
-            F.max(F.struct("centrality", *mine)).alias("central"),
-        )
-        .select("signature", F.array("first", *(F.struct(f"{c}.doc_id", f"{c}.n_shingles") for c in ("second", "central"))).alias("others"))
-    )
+    central = shared.groupBy("signature").agg(F.max(F.struct("centrality", *mine)).alias("central"))
     return (
-        shared.join(standing, "signature")
-        .select(*mine, F.explode("others").alias("other"))
-        .where((F.col("other.doc_id") != F.col("doc_id")) & _sizes_allow("n_shingles", "other.n_shingles"))
-        .select(*_pair("doc_id", "other.doc_id"))
+        shared.join(central, "signature")
+        .where((F.col("central.doc_id") != F.col("doc_id")) & _sizes_allow("n_shingles", "central.n_shingles"))
+        .select(*_pair("doc_id", "central.doc_id"))
         .distinct()
     )
 
@@ -201,20 +191,22 @@ def mixed_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """(signature, n_sharing, doc_id, n_shingles, label, hub) for signatures whose documents are in several components.
 
     ``hub`` is the most central document of the component that most of the group is in.
+    A component has one hub for all its signatures, so a document is compared with few.
     """
     rows = (
         shared.where("n_sharing > 2")
         .join(labels.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")
         .withColumn("label", F.coalesce("label", "doc_id"))
     )
-    hubs = (
+    main = (
         rows.groupBy("signature", "label")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("centrality", "doc_id")).alias("hub"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("signature")
-        .agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "hub")).alias("main"))
+        .agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "label"))["label"].alias("label"))
         .where("components > 1")
-        .select("signature", F.col("main.hub.doc_id").alias("hub"))
     )
+    middles = rows.groupBy("label").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"))
+    hubs = main.join(middles, "label").select("signature", "hub")
     return rows.join(hubs, "signature").select("signature", "n_sharing", "doc_id", "n_shingles", "label", "hub")
 
 
