@@ -46,6 +46,9 @@ def test_addresses_and_numbers_equal_their_patterns():
     ("pаypal@exаmple.com", "email", "pаypal@exаmple.com"),
     ("call plus one four one five five five five one two three four", "phone", "plus one four one five five five five one two three four"),
     ("１９２.168.1.1 here", "ip", "１９２.168.1.1"),
+    ("john.doe at example.com", "email", "john.doe at example.com"),
+    ("plus 49 170 1234567", "phone", "plus 49 170 1234567"),
+    ("+1 415 five five 5 one two 3 4", "phone", "+1 415 five five 5 one two 3 4"),
     ("look at the dot on it", None, None),
     ("meet at noon dot dot dot, one two three", None, None),
 ])
@@ -54,6 +57,21 @@ def test_disguises_are_found_in_place(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in spans] == ([(kind, found)] if kind else [])
 
 
+def test_no_disguise_is_passed_over():
+    parts = [
+        " ", " ", " ", "-", ".", "(", ")", "+", "@", " at ", " AT ", "[at]", "(dot)", " dot ", "plus ", "one", "Two", "ſeven", "fıve", "oh",
+        "5", "170", "4155", "а", "１", "\u200b", "bob", "example.com", "mail", "org", "\n", "é",
+    ]
+    draw = random.Random(11)
+    hidden = 0
+    for _ in range(60_000):
+        text = "".join(draw.choice(parts) for _ in range(draw.randint(3, 24)))
+        if personal_data.disguised(text, personal_data.detect(text)):
+            hidden += 1
+            assert personal_data.may_be_disguised(text), text
+    assert hidden > 1_000
+
+
 def test_tables(docs, no_docs, spark, texts):
     for tag in (personal_data.tag_personal_data, secrets.tag_secrets):
         assert tag(docs).count() == len(texts) and tag(no_docs).count() == 0

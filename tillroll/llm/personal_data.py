@@ -95,20 +95,23 @@ REWRITES = re.compile(
     re.X | re.I,
 )
 BRACKETED = re.compile(r"[\[({<] ?(?:[aA][tT]|@|[dD][oO][tT]|\.) ?[\])}>]")
-REWRITTEN_FORMS = re.compile(f"[{''.join(FULL_WIDTH)}{''.join(HIDDEN)}]")
+# Characters to rewrite, and letters that match s or i without regard to case but do not become them in lower case.
+ODD_CHARACTERS = re.compile(f"[{''.join(CHARACTERS)}ſıİ]")
+# The other rewrites, in lower-case text.  A spelled digit alone changes no identifier; it takes another digit beside it.
+AT_HOST = re.compile(rf" at (?={_HOST})")
+PLUS_DIGIT = re.compile(rf"plus (?:[0-9]|{_DIGIT}\b)")
+SPELLED_FIRST = re.compile(rf"{_DIGIT}[ ().-]+(?:[0-9]|{_DIGIT}\b)")
+SPELLED_LAST = re.compile(rf"[0-9][ ().-]+{_DIGIT}\b")
 
 
 def may_be_disguised(text: str) -> bool:
     """Whether ``text`` holds anything that a rewrite could turn into an identifier; most texts do not."""
-    if BRACKETED.search(text):
-        return True
-    if not text.isascii() and ("@" in text and any(c in text for c in LOOK_ALIKES) or REWRITTEN_FORMS.search(text)):
+    if BRACKETED.search(text) or not text.isascii() and ODD_CHARACTERS.search(text):
         return True
     low = text.lower()
-    return " dot " in low or sum(low.count(word) for word in SPELLED if word in low) >= 3 and bool(SPELLED_RUN.search(low))
-
-
-SPELLED_RUN = re.compile(rf"\b{_DIGIT}[ -]{_DIGIT}[ -]{_DIGIT}\b")
+    if " dot " in low or AT_HOST.search(low) or PLUS_DIGIT.search(low):
+        return True
+    return bool(SPELLED_FIRST.search(low) or SPELLED_LAST.search(low))
 
 
 def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
@@ -121,7 +124,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
         kind = m.lastgroup
         new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) if kind in ("at", "dot", "plus") else None
         if new is None:
-            new = CHARACTERS.get(m[0], m[0]) if kind == "character" else SPELLED[m["digit"].lower()]
+            new = CHARACTERS.get(m[0], m[0]) if kind == "character" else SPELLED.get(m["digit"].lower(), m[0])
         parts += [text[done : m.start()], new]
         origins += [(done, m.start()), m.span()]
         done = m.end()
