@@ -49,7 +49,9 @@ def test_addresses_and_numbers_equal_their_patterns():
     ("john.doe at example.com", "email", "john.doe at example.com"),
     ("plus 49 170 1234567", "phone", "plus 49 170 1234567"),
     ("+1 415 five five 5 one two 3 4", "phone", "+1 415 five five 5 one two 3 4"),
+    ("ask maria at firma dot ch today", "email", "maria at firma dot ch"),
     ("look at the dot on it", None, None),
+    ("look at the dot in it", None, None),
     ("meet at noon dot dot dot, one two three", None, None),
 ])
 def test_disguises_are_found_in_place(text, kind, found):
@@ -57,6 +59,13 @@ def test_disguises_are_found_in_place(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in spans] == ([(kind, found)] if kind else [])
 
 
+@pytest.mark.parametrize("domain", "ch nl it pl ca au jp in br at co.nz info shop online com xn--p1ai".split())
+def test_spelled_hosts_of_all_countries(domain):
+    for text in (f"maria at firma dot {domain.replace('.', ' dot ')}", f"maria at firma (dot) {domain}", f"maria at firma.{domain}"):
+        (_, spans), = personal_data.find_personal_data(pa.array([text]))
+        assert spans == [("email", 0, len(text))]
+
+
 def test_no_disguise_is_passed_over():
     parts = [
         " ", " ", " ", "-", ".", "(", ")", "+", "@", " at ", " AT ", "[at]", "(dot)", " dot ", "plus ", "one", "Two", "ſeven", "fıve", "oh",

@@ -81,9 +81,27 @@ SPELLED = dict(zip("zero one two three four five six seven eight nine".split(),
 
 _DIGIT = "(?:" + "|".join(SPELLED) + ")"
 _BRACKET_DOT = r"\ ?[\[({]\ ?(?:dot|\.)\ ?[\])}]\ ?"
+_DOT = rf"(?:{_BRACKET_DOT}|\ dot\ |\.)"
 _LABEL = "[a-z0-9-]{1,63}"
-# Bare words count as "at" and "dot" only where they spell out a host under one of these.
-_HOST = rf"{_LABEL}(?:(?:\ dot\ |\.){_LABEL}){{0,3}}?(?:\ dot\ |\.)(?:com|org|net|edu|gov|info|io|co|eu|de|fr|es|uk|ru)\b"
+# Assigned country codes and common generic domains; codes in other scripts are written xn--...
+TOP_LEVEL = (
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz ca cc cd cf cg "
+    "ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi "
+    "gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky "
+    "kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl "
+    "no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn so sr "
+    "ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za "
+    "zm zw com org net edu gov mil int info biz name pro mobi aero asia cat coop jobs museum post tel travel academy agency app "
+    "art bank berlin blog business cafe care center church city cloud club codes community company consulting design dev digital "
+    "email energy events expert family finance fun fund global group guru health help host house icu law legal life link live "
+    "london ltd media money network news nyc one online page paris photography press school services shop site social software "
+    "solutions space store studio support systems team tech technology tips today tools top training university vip website "
+    "wiki work works world xyz zone"
+).split()
+# Bare words count as "at" and "dot" only where they spell out a host under one of these.  "The dot in" and
+# "this.it is" are prose: there, an ending that is also an English word follows "the" or the like.
+_PROSE = r"(?:the|this|that|each|every)(?:\ dot\ |\.)(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|one|online|today|works)\b"
+_HOST = rf"(?!{_PROSE}){_LABEL}(?:{_DOT}{_LABEL}){{0,3}}?{_DOT}(?:{'|'.join(TOP_LEVEL)}|xn--[a-z0-9-]+)\b"
 REWRITES = re.compile(
     rf"""
     (?P<character>[{"".join(CHARACTERS)}])
