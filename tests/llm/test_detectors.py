@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -31,6 +32,22 @@ def test_secrets_equal_their_patterns():
         assert base == [(kind, start, end) for start, _, kind, end in sorted(want)]
 
 
+def test_every_rule_gives_the_places_of_its_matches():
+    parts = PARTS + ["ghp_", "gho_x", "Ab3" * 12, "xoxb-", "12-ab-34", "eyJ", "eyJhbGciOi", ".eyJ", "-----", "BEGIN ", "PRIVATE KEY", "日本"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(1, 40))) for _ in range(500)]
+    texts += ["é ghp_xghp_" + "a" * 36, "-----BEGIN RSA PRIVATE KEY-----", "eyJhbGciOiJI.eyJzdWIiOiIx.c2ln"]
+    seen = set()
+    for text, (_, spans) in zip(texts, secrets.find_secrets(pa.array(texts)), strict=True):
+        begins, bits = secrets.scanner().scan(np.frombuffer(text.encode(), np.uint8))
+        for number, (kind, (pattern, group, least)) in enumerate(secrets.RULES.items()):
+            want = [m.span() for m in re.finditer(pattern, text, re.A) if len(m[group]) >= least]
+            assert [s[1:] for s in spans if s[0] == kind] == want
+            assert {len(text[:start].encode()) for start, _ in want} <= set(begins[(bits >> number & 1) == 1].tolist())
+            seen |= {kind} if want else set()
+    assert seen == set(secrets.RULES)
+
+
 def test_addresses_and_numbers_equal_their_patterns():
     texts = made_texts(2_000)
     for text, (base, _) in zip(texts, personal_data.find_personal_data(pa.array(texts)), strict=True):

@@ -2,7 +2,8 @@
 
 Patterns become one nondeterministic automaton, subset construction makes it
 deterministic, and merging states that behave alike keeps its table small.
-The scan walks thousands of stretches of text side by side, one array step per
+Patterns and text are both read backwards, so that a match is known by the place
+where it begins.  The scan walks thousands of stretches of text side by side, one array step per
 byte, and repairs stretches that a pattern enters from the one before.
 """
 
@@ -39,6 +40,20 @@ def _bytes(op, argument, fold: bool) -> frozenset[int]:
     return frozenset(found)
 
 
+def _backwards(parsed) -> list:
+    """A parsed pattern for the same text read from its end."""
+    found = []
+    for op, argument in reversed(list(parsed)):
+        if op is ops.SUBPATTERN:
+            argument = (*argument[:3], _backwards(argument[3]))
+        elif op is ops.BRANCH:
+            argument = (argument[0], [_backwards(branch) for branch in argument[1]])
+        elif op is ops.MAX_REPEAT:
+            argument = (*argument[:2], _backwards(argument[2]))
+        found.append((op, argument))
+    return found
+
+
 class _Graph:
     """States with byte steps and free steps."""
 
@@ -94,18 +109,18 @@ class _Graph:
 
 
 class Automaton:
-    """Finds which of ``patterns`` end where, anywhere in a text.
+    """Finds which of ``patterns`` begin where, anywhere in a text.
 
     Patterns are regular expressions of ASCII literals, classes, groups,
     alternatives and repeats.  ``step[state * classes + class]`` is the next
-    state; states from ``accepting`` on end a pattern, and ``rules`` tells
+    state; states from ``accepting`` on complete a pattern, and ``rules`` tells
     which, one bit each.
     """
 
     def __init__(self, patterns: list[str]) -> None:
         graph = _Graph()
         root = graph.state()
-        ends = {graph.add(_parser.parse(p), root): i for i, p in enumerate(patterns)}
+        ends = {graph.add(_backwards(_parser.parse(p)), root): i for i, p in enumerate(patterns)}
         sets = {bytes_ for steps in graph.steps for bytes_, _ in steps}
         likes = {b: tuple(b in s for s in sets) for b in range(256)}
         numbers = {like: i for i, like in enumerate(dict.fromkeys(likes.values()))}
@@ -126,7 +141,7 @@ class Automaton:
         step = np.array(table)
         rules = np.array([sum(1 << ends[s] for s in state if s in ends) for state in states])
 
-        # States are alike if they end the same patterns and step to alike states.
+        # States are alike if they complete the same patterns and step to alike states.
         _, group = np.unique(rules, return_inverse=True)
         while True:
             _, finer = np.unique(np.column_stack([group, group[step]]), axis=0, return_inverse=True)
@@ -145,10 +160,10 @@ class Automaton:
         self.of_byte = of_byte.astype(np.int32)
 
     def scan(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions where patterns end, unordered, and the bits of those patterns."""
+        """Positions where patterns begin, ascending, and the bits of those patterns."""
         lanes = -(-len(data) // STRETCH)
         padded = np.full(lanes * STRETCH, SEPARATOR, np.uint8)
-        padded[: len(data)] = data
+        padded[: len(data)] = data[::-1]
         columns = np.ascontiguousarray(self.of_byte[padded].reshape(lanes, STRETCH).T)
         start = self.start * self.classes
         begins, ends = np.full(lanes, start, np.int32), np.full(lanes, -1, np.int32)
@@ -177,4 +192,6 @@ class Automaton:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         at, states, rounds = map(np.concatenate, (hits_at, hits_state, hits_round))
         valid = rounds == latest[at // STRETCH]
-        return at[valid], self.rules[states[valid]]
+        begins, found = len(data) - 1 - at[valid], self.rules[states[valid]]
+        order = np.argsort(begins)
+        return begins[order], found[order]

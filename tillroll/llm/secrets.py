@@ -1,13 +1,13 @@
 """Find credentials in texts with one pass over their bytes for all rules.
 
-Every rule has a short pattern that each of its matches contains.  One
-automaton for all of them marks the texts and rules worth a closer look, and
-the rule's full pattern then gives the exact places.
+One automaton for all rules gives the places where their matches begin.  The
+rule's pattern, applied at such a place only, then tells where the match ends.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,47 +25,58 @@ KINDS = ["assign", "access", "hex"]
 
 KEYWORD = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
 
-# Kind: (pattern for the common pass, full pattern, group that must be long enough, its least length).
-RULES: dict[str, tuple[str, str, int, int]] = {
-    "assign": (KEYWORD + r"[A-Za-z0-9+/_.=-]{3}", KEYWORD + r"([A-Za-z0-9+/_.=-]+)", 1, 12),
-    "access": (r"AKIA[A-Z0-9]{3}", r"AKIA[A-Z0-9]+", 0, 18),
-    "hex": (r"[0-9a-f]{16}", r"[0-9a-f]+", 0, 16),
+# Kind: (pattern, group that must be long enough, its least length).
+RULES: dict[str, tuple[str, int, int]] = {
+    "assign": (KEYWORD + r"([A-Za-z0-9+/_.=-]+)", 1, 12),
+    "access": (r"AKIA[A-Z0-9]+", 0, 18),
+    "hex": (r"[0-9a-f]{16,}", 0, 16),
     # Well-known key formats, found besides the three above.
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY", r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----", 0, 0),
-    "repository_token": (r"gh[opsu]_[A-Za-z0-9]{4}", r"gh[opsu]_[A-Za-z0-9]{36,}", 0, 0),
-    "chat_token": (r"xox[abps]-[0-9]", r"xox[abps]-[0-9A-Za-z-]{10,}", 0, 0),
-    "web_token": (r"eyJ[A-Za-z0-9_-]{4}", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0),
+    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----", 0, 0),
+    "repository_token": (r"gh[opsu]_[A-Za-z0-9]{36,}", 0, 0),
+    "chat_token": (r"xox[abps]-[0-9A-Za-z-]{10,}", 0, 0),
+    "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 0),
 }
+# The automaton leaves the length of these to the pattern: counting it beside the other rules takes thousands of states.
+UNCOUNTED = {"repository_token": r"gh[opsu]_[A-Za-z0-9]+", "chat_token": r"xox[abps]-[0-9A-Za-z-]+"}
 
-_FULL = {kind: re.compile(full, re.A) for kind, (_, full, _, _) in RULES.items()}
+_PATTERNS = {kind: re.compile(pattern, re.A) for kind, (pattern, _, _) in RULES.items()}
 _scanner: list[Automaton] = []
 
 
 def scanner() -> Automaton:
     """The worker's automaton for all rules."""
     if not _scanner:
-        _scanner.append(Automaton([short for short, _, _, _ in RULES.values()]))
+        _scanner.append(Automaton([UNCOUNTED.get(kind, pattern) for kind, (pattern, _, _) in RULES.items()]))
     return _scanner[0]
 
 
+def matches_at(kind: str, text: str, places: list[int]) -> Iterator[Span]:
+    """The matches of a rule that begin at ``places``, which ascend; none begins within another."""
+    _, group, least = RULES[kind]
+    i = 0
+    while i < len(places):
+        m = _PATTERNS[kind].match(text, places[i])
+        if m and len(m[group]) >= least:
+            yield kind, *m.span()
+        i = bisect_left(places, m.end(), i) if m else i + 1
+
+
 def find_secrets(texts: pa.Array) -> Iterator[tuple[list[Span], list[Span]]]:
     """The spans of the three base rules, and all spans, of each text by start; a null text has none."""
     kinds = list(RULES)
     for row, data, offsets in text_blocks(texts):
         parted = np.insert(data, offsets[1:-1], SEPARATOR)
         at, bits = scanner().scan(parted)
-        rows = np.searchsorted(offsets + np.arange(len(offsets)), at, "right") - 1
-        marked: dict[int, int] = {}
-        for found, bit in np.unique(np.column_stack([rows, bits]), axis=0).tolist() if len(at) else []:
-            marked[found] = marked.get(found, 0) | bit
-        for i in range(len(offsets) - 1):
+        begins = offsets + np.arange(len(offsets))
+        until = np.searchsorted(at, begins).tolist()
+        characters = np.cumsum((parted & 0xC0) != 0x80) if len(at) else at
+        for i, (first, last) in enumerate(zip(until, until[1:])):
             spans = []
-            if i in marked:
+            if first < last:
                 text = texts[row + i].as_py()
+                places = characters[at[first:last]] - characters[begins[i]]
                 for number, kind in enumerate(kinds):
-                    if marked[i] >> number & 1:
-                        group, least = RULES[kind][2:]
-                        spans += [(kind, *m.span()) for m in _FULL[kind].finditer(text) if len(m[group]) >= least]
+                    spans += matches_at(kind, text, places[(bits[first:last] >> number & 1) == 1].tolist())
                 spans.sort(key=lambda s: (s[1], kinds.index(s[0])))
             yield [s for s in spans if s[0] in KINDS], spans
 
