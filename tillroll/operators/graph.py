@@ -12,28 +12,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
-    Labels spread by repeated min-propagation along edges until no label
-    changes (at most the graph's diameter plus one rounds).  Each round is a
-    join and a grouped minimum; lineage is cut with a reliable checkpoint to
-    the session's checkpoint directory, so a lost executor only re-runs the
-    current round.
+    Nodes form trees that point to smaller nodes.  In each round a node and
+    the tree it is in take the smallest label among its neighbours, and every
+    node then points to its parent's parent, so rounds grow with the logarithm
+    of the longest chain, not with its length.  Each round is cut off with a
+    reliable checkpoint, so a lost executor repeats one round only.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("parent"), F.col("node").alias("label")).checkpoint()
     while True:
         offered = (
             both.join(labels, both.src == labels.node)
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        lower = F.least("label", F.coalesce("offer", "label"))
+        known = labels.join(offered, "node", "left").withColumn("offer", F.least("label", "offer"))
+        parents = (
+            known.select("node", F.least("parent", "offer").alias("parent"), F.col("label").alias("before"))
+            .unionByName(
+                known.where("offer < label").select(F.col("parent").alias("node"), F.col("offer").alias("parent")),
+                allowMissingColumns=True,
+            )
+            .groupBy("node")
+            .agg(F.min("parent").alias("parent"), F.max("before").alias("before"))
+        )
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
         labels = (
-            labels.join(offered, "node", "left")
-            .select("node", lower.alias("label"), (lower != F.col("label")).alias("changed"))
+            parents.join(above, "parent")
+            .select("node", "parent", "label", (F.col("label") != F.col("before")).alias("changed"))
             .checkpoint()
         )
         if labels.where("changed").isEmpty():
-            return labels.drop("changed")
+            return labels.select("node", "label")
+        labels = labels.drop("changed")
