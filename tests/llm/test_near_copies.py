@@ -34,14 +34,15 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("small_group", [2, near_duplicates.SMALL_GROUP])
-def test_groups_equal_all_pairs(spark, texts, docs, no_docs, monkeypatch, small_group):
-    monkeypatch.setattr(near_duplicates, "SMALL_GROUP", small_group)
+@pytest.mark.parametrize("edits", [0.02, 0.03, 0.04])
+def test_groups_equal_all_pairs(spark, texts, docs, no_docs, edits):
     near = [(100 + k, " ".join(w for n, w in enumerate(texts[0][1].split()) if n % 97 != k)) for k in range(30)]
     # Made-up variants of one text, most of them at about the limit from each other.
     draw = random.Random(3)
     base = texts[1][1].split()[:120]
-    variants = [(200 + k, " ".join(draw.choice("xyz") if draw.random() < 0.03 else w for w in base)) for k in range(60)]
+    variants = [(200 + k, " ".join(draw.choice("xyz") if draw.random() < edits else w for w in base)) for k in range(60)]
+    # Made-up excerpts of one text: each lies within the whole, few reach the limit with it.
+    variants += [(300 + k, " ".join(base[k : 120 - 2 * k])) for k in range(25)]
     rows = [(i, t) for i, t in texts if i not in (None, 12)] + near + variants
     result = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     sets = {i: shingles(t) for i, t in rows}

@@ -30,9 +30,6 @@ GROUPS = 24
 PARTS = 3
 GROUP_SHINGLES = 6
 
-# Under signatures of up to so many documents, all pairs between components are candidates.
-SMALL_GROUP = 32
-
 # Up to so many ids go to every executor (16 MB); more are joined by a shuffle of the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -188,71 +185,77 @@ def central_pairs(shared: DataFrame) -> DataFrame:
 
 
 def mixed_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """(signature, n_sharing, doc_id, n_shingles, label, hub) for signatures whose documents are in several components.
+    """(signature, doc_id, n_shingles, label, hub) for signatures whose documents are in several components.
 
-    ``hub`` is the most central document of the component that most of the group is in.
-    A component has one hub for all its signatures, so a document is compared with few.
+    ``hub`` is the most central document of the component that the most
+    central document under the signature is in.  A component has one hub for
+    all its signatures, so a document is compared with few.
     """
     rows = (
         shared.where("n_sharing > 2")
         .join(labels.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")
         .withColumn("label", F.coalesce("label", "doc_id"))
     )
-    main = (
-        rows.groupBy("signature", "label")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("signature")
-        .agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "label"))["label"].alias("label"))
-        .where("components > 1")
+    groups = (
+        rows.groupBy("signature")
+        .agg(F.min("label").alias("least"), F.max("label").alias("most"), F.max(F.struct("centrality", "doc_id", "label"))["label"].alias("label"))
+        .where("least < most")
     )
     middles = rows.groupBy("label").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"))
-    hubs = main.join(middles, "label").select("signature", "hub")
-    return rows.join(hubs, "signature").select("signature", "n_sharing", "doc_id", "n_shingles", "label", "hub")
-
-
-def _between_components(rows: DataFrame, *keys: str) -> DataFrame:
-    """Pairs of rows, ``a`` and ``b``, with equal keys, whose documents are in two components and have sizes that allow a link."""
-    condition = (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.label") != F.col("b.label"))
-    for key in keys:
-        condition &= F.col(f"a.{key}") == F.col(f"b.{key}")
-    return rows.alias("a").join(rows.alias("b"), condition & _sizes_allow("a.n_shingles", "b.n_shingles"))
+    hubs = groups.join(middles, "label").select("signature", "hub")
+    return rows.join(hubs, "signature").select("signature", "doc_id", "n_shingles", "label", "hub")
 
 
 def _enough(common: Column, total: Column) -> Column:
     return 100 * common >= PERCENT * (total - common)
 
 
-def remaining_pairs(mixed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (doc_id, other) of mixed groups that may still link two components; none that links is left out.
-
-    Small groups give all such pairs.  In large groups every set is split into
-    what it shares with the hub and what it has besides.  Two sets overlap in
-    no more than the smaller of the parts shared with the hub, and what they
-    have in common besides, which is counted.  Pairs for which that is enough
-    are candidates.
-    """
-    pair = _pair("a.doc_id", "b.doc_id")
-    small = _between_components(mixed.where(F.col("n_sharing") <= SMALL_GROUP), "signature").select(*pair)
-    large = mixed.where(F.col("n_sharing") > SMALL_GROUP)
+def split_by_hub(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """What each set has in common with its hubs (``with_hub`` shingles), and its other shingles (``besides``)."""
     members = ["doc_id", "hub", "n_shingles", "label"]
     hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    split = (
-        large.select(*members).distinct().join(sets, "doc_id").join(hub_sets, "hub")
-        .select(*members, F.array_except("shingles", "hub_shingles").alias("besides"))
+    return (
+        mixed.select(*members).distinct().join(sets, "doc_id").join(hub_sets, "hub")
+        .select(*members, F.array_except("shingles", "hub_shingles").alias("besides"), F.size("hub_shingles").alias("n_hub"))
         .withColumn("with_hub", F.col("n_shingles") - F.size("besides"))
-        .checkpoint()
     )
-    with_hub, total = F.least("a.with_hub", "b.with_hub"), F.col("a.n_shingles") + F.col("b.n_shingles")
-    by_hub = _between_components(large.join(split.select("doc_id", "hub", "with_hub"), ["doc_id", "hub"]), "signature")
-    besides = _between_components(split.withColumn("shingle", F.explode("besides")).drop("besides"), "hub", "shingle")
-    by_both = besides.groupBy("a.hub", *pair).agg(
-        (F.max(with_hub) + F.count(F.lit(1))).alias("common"), F.max(total).alias("total")
-    )
-    return (
-        small.union(by_hub.where(_enough(with_hub, total)).select(*pair))
-        .union(by_both.where(_enough(F.col("common"), F.col("total"))).select("doc_id", "other"))
-        .distinct()
+
+
+def _between_components(one: DataFrame, other: DataFrame, condition: Column, common: Column) -> DataFrame:
+    """Pairs (doc_id, other) of rows ``a`` and ``b`` in two components, for which ``common`` shingles are enough."""
+    condition &= (F.col("a.label") != F.col("b.label")) & _enough(common, F.col("a.n_shingles") + F.col("b.n_shingles"))
+    return one.alias("a").join(other.alias("b"), condition).select(*_pair("a.doc_id", "b.doc_id"))
+
+
+def remaining_pairs(mixed: DataFrame, split: DataFrame) -> DataFrame:
+    """Pairs (doc_id, other) of mixed groups that may still link two components; none that links is left out.
+
+    Two sets have in common no more than the smaller of the parts they share
+    with their hub, and what they share besides.  If the hub's part can't be
+    enough, they must share other shingles.  Each set lists these from the
+    most frequent to the rarest, so at the rarest one that two sets share, the
+    lower of its two places in the lists bounds how many they share.  Only
+    pairs for which that is enough are candidates.
+    """
+    with_hub = F.least("a.with_hub", "b.with_hub")
+    # Without shared shingles besides the hub's, both sets lie mostly within the hub, and one is too small to link with it.
+    inside = split.where(100 * F.col("with_hub") >= PERCENT * F.col("n_shingles")).select("doc_id", "hub", "with_hub", "n_hub")
+    inside = mixed.join(inside, ["doc_id", "hub"])
+    small = inside.where(~_enough(F.col("with_hub"), F.col("n_shingles") + F.col("n_hub")))
+    by_hub = _between_components(small, inside, F.col("a.signature") == F.col("b.signature"), with_hub)
+    listed = split.withColumn("shingle", F.explode("besides")).drop("besides", "n_hub")
+    frequent = listed.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    by_frequency = Window.partitionBy("hub", "doc_id").orderBy(F.desc("n"), "shingle")
+    places = (
+        listed.join(frequent, ["hub", "shingle"])
+        .withColumn("place", F.row_number().over(by_frequency))
+        .where(100 * (F.col("with_hub") + F.col("place")) >= PERCENT * F.col("n_shingles"))
+        .drop("n")
+        .checkpoint()
     )
+    sharing = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") > F.col("b.doc_id"))
+    besides = _between_components(places, places, sharing, with_hub + F.least("a.place", "b.place"))
+    return by_hub.union(besides).distinct()
 
 
 def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -301,7 +304,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     shared = with_centrality(shared)
     links = linked_pairs(central_pairs(shared), shingles).checkpoint()
     mixed = mixed_groups(shared, _components(links)).checkpoint()
-    found = linked_pairs(remaining_pairs(mixed, shingles), shingles)
+    split = split_by_hub(mixed, shingles).checkpoint()
+    with_hub = split.where((F.col("doc_id") != F.col("hub")) & _enough(F.col("with_hub"), F.col("n_shingles") + F.col("n_hub")))
+    found = linked_pairs(remaining_pairs(mixed, split), shingles).union(with_hub.select(*_pair("doc_id", "hub")))
     labels = _components(links.union(found).checkpoint())
     members = (
         signed.where("n_shingles > 0 and doc_id is not null").groupBy(*sets).agg(F.min("doc_id").alias("node"))
