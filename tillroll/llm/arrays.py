@@ -18,8 +18,8 @@ import pyarrow as pa
 # Bytes per block: bounds the temporary arrays; a longer text makes a longer block.
 BLOCK_BYTES = 1_000_000
 
-# Entries a worker keeps of pieces it has encoded; beyond it starts afresh.
-CACHE_ENTRIES = 300_000
+# Pieces whose ids a worker keeps; those not met for longest go first.
+CACHE_ENTRIES = 400_000
 
 # The Unicode White_Space property.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -211,11 +211,33 @@ def concatenated(flat: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tupl
     return flat[np.repeat(shifts, lengths) + np.arange(until[-1])], until
 
 
+class PieceCache:
+    """Token ids of encoded pieces, by the pieces' hashes.
+
+    Entries move to the younger of two halves when they are met again.  When
+    that half is full, the older one, with what was not met since, is dropped.
+    """
+
+    def __init__(self) -> None:
+        self.younger: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
+
+    def find(self, keys: list[int]) -> list[bytes | None]:
+        """The ids of each piece, or None."""
+        if len(self.younger) + len(keys) > CACHE_ENTRIES // 2:
+            self.younger, self.older = {}, self.younger
+        found = list(map(self.younger.get, keys))
+        for i, key in enumerate(keys):
+            if found[i] is None and (ids := self.older.get(key)) is not None:
+                found[i] = self.younger[key] = ids
+        return found
+
+
 def encode_block(
     codes: np.ndarray,
     offsets: np.ndarray,
     spaced: bool,
-    cache: dict[int, bytes],
+    cache: PieceCache,
     encode: Callable[[list[str]], list[bytes]],
 ) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all rows of a block, and the row offsets among them.
@@ -228,9 +250,7 @@ def encode_block(
         return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
     inverse, distinct = pd.factorize(segment_hashes(codes, starts, ends))
     keys = distinct.tolist()
-    if len(cache) + len(keys) > CACHE_ENTRIES:
-        cache.clear()
-    found = list(map(cache.get, keys))
+    found = cache.find(keys)
     missing = np.array([i for i, known in enumerate(found) if known is None], np.int64)
     if len(missing):
         where = np.empty(len(keys), np.int64)
@@ -238,7 +258,7 @@ def encode_block(
         spans = zip(starts[where[missing]].tolist(), ends[where[missing]].tolist())
         texts = [codes[a:b].tobytes().decode("utf-32-le") for a, b in spans]
         for i, ids in zip(missing.tolist(), encode(texts)):
-            found[i] = cache[keys[i]] = ids
+            found[i] = cache.younger[keys[i]] = ids
     sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
     ids, until = concatenated(np.frombuffer(b"".join(found), np.uint32), sizes, inverse)
     return ids, until[np.searchsorted(starts, offsets)]

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.arrays import code_points, concatenated, encode_block, text_blocks
+from tillroll.llm.arrays import PieceCache, code_points, concatenated, encode_block, text_blocks
 from tillroll.llm.tables import byte_ranks, read_corpus_table
 
 
@@ -93,7 +93,7 @@ class ByteEncoder:
         self.merges = _Merges(tokens)
         self.sizes = np.array([len(t) for t in tokens])
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.cache: dict[int, bytes] = {}
+        self.cache = PieceCache()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in replay_merges([t.encode() for t in texts], self.merges)]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import encode_block, lower_composed, text_blocks
+from tillroll.llm.arrays import PieceCache, encode_block, lower_composed, text_blocks
 
 
 def byte_characters() -> dict[int, str]:
@@ -29,7 +29,7 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self.model = Tokenizer.from_file(path).model
         self.characters = byte_characters()
-        self.cache: dict[int, bytes] = {}
+        self.cache = PieceCache()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         tokenize, characters = self.model.tokenize, self.characters
