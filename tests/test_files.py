@@ -116,3 +116,17 @@ def test_inventory_appends_headerless_csv(spark, data_dir, workdir):
         open(os.path.join(folder, f), encoding="utf-8").read() for f in os.listdir(folder) if f.endswith(".csv")
     )
     assert not text.startswith("scan_ts")
+
+
+def test_any_file_name_survives_the_csv(spark, workdir):
+    """Made-up names with line breaks, quotes, commas and blanks, in one part file."""
+    names = ["a\rb.txt", "a\nb.txt", "c\r\nd.txt", 'e"f,".txt', " g.txt", "h\\.txt", "\ti .txt", "j.txt"]
+    at = dt.datetime(2024, 8, 1, 12, 30, 15, 250000)
+    listing = spark.createDataFrame([(f"file:/data/{n}", at, 3, b"x\ny") for n in names], "path string, modification_time timestamp, length long, content binary").coalesce(1)
+    inventory = os.path.join(workdir, "inventory")
+    files.append_inventory_csv(files.file_inventory(listing), inventory)
+    assert_same_rows(spark_rows(files.read_inventory_csv(spark, inventory)), spark_rows(files.file_inventory(listing)))
+    assert "+0000" in "".join(r.value for r in spark.read.text(inventory).collect())
+    runs = os.path.join(workdir, "runs")
+    files.run_inventory_increment(spark, listing, runs, os.path.join(workdir, "cutoffs"), files.INCREMENTAL_SCAN_TIMES[0])
+    assert sorted(r.file_name for r in files.read_inventory_csv(spark, runs).collect()) == sorted(names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillroll.sources.tables import read_table
 from tillroll.plans import baskets, catalog, files, loads, sales, staff, workbooks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -20,8 +21,6 @@ def _fact_scans(plan: str) -> int:
 @pytest.mark.parametrize(
     "run",
     [
-        sales.run_top_products_by_region,
-        sales.run_top_products_by_region_as_written,
         sales.run_revenue_totals_by_grain,
         baskets.run_basket_split_by_month,
         baskets.run_basket_split_by_month_as_written,
@@ -60,3 +59,12 @@ def test_day_filter_reaches_the_scan(spark, data_dir):
 def test_no_python_in_plan(spark, data_dir, run):
     plan = _plan(run(spark, data_dir))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("run", [sales.run_top_products_by_region, sales.run_top_products_by_region_as_written])
+def test_product_reports_read_the_fact_for_one_aggregate_only(spark, data_dir, run):
+    """All shares and ranks come from the stored aggregate, which takes one scan."""
+    tables = read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops")
+    assert _fact_scans(_plan(sales.region_product_month_totals(*tables))) == 1
+    plan = _plan(run(spark, data_dir))
+    assert _fact_scans(plan) == 0 and "ExistingRDD" in plan

@@ -181,12 +181,43 @@ def test_upsert_survives_a_batch_stopped_half_way(spark, workdir):
     write(spark.createDataFrame([(1, 1), (2, 1)], schema), 0)
     write(spark.createDataFrame([(1, 2)], schema), 1)
     # The stop: the second batch's version of the bucket holds less than it should.
-    half = spark.createDataFrame([(1, 2, 1)], "k long, v long, batch_id long")
+    half = spark.createDataFrame([(1, 2, 1)], "k long, v long, version long")
     half.write.mode("overwrite").parquet(f"{path}/key_bucket=0/slot=1")
     write(spark.createDataFrame([(1, 2)], schema), 1)
     assert sorted(map(tuple, read_upserted(spark, path, schema).collect())) == [(1, 2), (2, 1)]
 
 
+def test_upserted_keys_outlive_a_new_checkpoint(spark, workdir):
+    """A stream that starts anew counts its batches from 0; the table keeps the keys of the one before."""
+    from pyspark.sql import types as T
+
+    from tillroll.streaming.core import run_to_completion, upsert_writer
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = os.path.join(workdir, "table")
+    for run, keys in enumerate([(1, 2, 3), (3, 4)]):
+        incoming = os.path.join(workdir, f"incoming-{run}")
+        for k in keys:
+            spark.createDataFrame([(k, run)], schema).coalesce(1).write.mode("append").parquet(incoming)
+        stream = stream_table(spark, incoming, schema, max_files_per_trigger=1)
+        run_to_completion(stream.writeStream.foreachBatch(upsert_writer(table, ["k"], schema, buckets=1)), os.path.join(workdir, f"checkpoint-{run}"))
+    assert sorted(map(tuple, read_upserted(spark, table, schema).collect())) == [(1, 0), (2, 0), (3, 1), (4, 1)]
+
+
+def test_unrecorded_versions_do_not_count(spark, workdir):
+    from pyspark.sql import types as T
+
+    from tillroll.streaming.core import upsert_writer
+
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    path = os.path.join(workdir, "table")
+    upsert_writer(path, ["k"], schema, buckets=1, run="a")(spark.createDataFrame([(1,)], schema), 0)
+    spark.createDataFrame([(9, 1)], "k long, version long").write.parquet(f"{path}/key_bucket=0/slot=1")
+    assert [r.k for r in read_upserted(spark, path, schema).collect()] == [1]
+    upsert_writer(path, ["k"], schema, buckets=1, run="b")(spark.createDataFrame([(2,)], schema), 0)
+    assert sorted(r.k for r in read_upserted(spark, path, schema).collect()) == [1, 2]
+
+
 def test_streams_read_folders_of_part_files(spark, data_dir, workdir):
     """A table stored as several part files gives the same rows as one stored as a file."""
     from tillroll.sources.tables import read_table

@@ -5,7 +5,7 @@ broadcasts the dimension when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise), then
 aggregated once at the finest grain the report needs.  Partial aggregation
 runs before the shuffle, so what crosses the network is one row per group per
-task, not one row per line.  Shares, totals and ranks are windows over that
+task, not one row per line.  Shares, totals and ranks are taken from that
 aggregate, whose size depends on regions, months and products, not on the
 number of receipt lines.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import keyed_uniform, money_sum, percent_of
+from tillroll.operators.running import rank_with_sum_before
 from tillroll.plans.expected_sql import pct_sql
-from tillroll.session import run_folder
+from tillroll.session import ensure_checkpoint_dir, run_folder
 from tillroll.sources.tables import read_table
 
 
@@ -65,38 +66,47 @@ def _rank_by_sales(partition: list[str], tie: str) -> Column:
     return F.row_number().over(w)
 
 
-def _ranked_with_shares(base: DataFrame) -> DataFrame:
+REGION_YEAR = ["store_region", "sales_year"]
+REGION_MONTH = [*REGION_YEAR, "sales_month"]
+
+
+def _top_with_totals(sales: DataFrame, shops: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The best ``n`` products per region and month with the totals for their shares, and the region-month totals.
+
+    The cut comes first, and the totals are joined to what is left, so no task
+    holds all products of a region.
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    base = region_product_month_totals(sales, shops).drop("n_lines", "units").checkpoint()
+    known = base.where(F.col("matched") & F.col("store_region").isNotNull()).drop("matched")
+    total = lambda keys, name: known.groupBy(*keys).agg(F.sum("total_sales").alias(name))
     # The product share uses every line, whatever its store.
-    base = base.withColumn(
-        "product_total", F.sum("total_sales").over(Window.partitionBy("good_name"))
-    ).where("matched")
-    region_year = ["store_region", "sales_year"]
-    region_month = [*region_year, "sales_month"]
+    products = base.groupBy(F.col("good_name").alias("product")).agg(F.sum("total_sales").alias("product_total"))
+    months = total(REGION_MONTH, "region_month_total")
+    top = known.withColumn("rank", _rank_by_sales(REGION_MONTH, "good_name")).where(F.col("rank") <= n)
     return (
-        base.withColumn("region_year_total", F.sum("total_sales").over(Window.partitionBy(*region_year)))
-        .withColumn("region_month_total", F.sum("total_sales").over(Window.partitionBy(*region_month)))
-        .withColumn("rank", _rank_by_sales(region_month, "good_name"))
+        top.join(total(REGION_YEAR, "region_year_total"), REGION_YEAR)
+        .join(products, F.col("good_name").eqNullSafe(F.col("product"))),
+        months,
     )
 
 
 def top_products_by_region(
     sales: DataFrame, shops: DataFrame, n: int = 3, as_written: bool = False
 ) -> DataFrame:
-    """Monthly top ``n`` products per region by revenue, with three shares.
+    """Monthly top ``n`` products per region by revenue, with three shares, in the order of region, month and rank.
 
     Shares (percent, two decimals, half away from zero) of the region's year,
     of the product's revenue over all stores and all time, and of the region's
     month.  Ties rank by product name; a NULL total ranks first.  Stores with a
-    NULL region take part in the product totals and are dropped at the end.
+    NULL region take part in the product totals only.
     ``as_written`` gives ``top_products_by_region_as_written``.
     """
     if as_written:
         return top_products_by_region_as_written(sales, shops, n)
-    ranked = _ranked_with_shares(region_product_month_totals(sales, shops)).where(F.col("rank") <= n)
-    return ranked.where(F.col("store_region").isNotNull()).select(
-        "store_region",
-        "sales_year",
-        "sales_month",
+    top, months = _top_with_totals(sales, shops, n)
+    return top.join(months, REGION_MONTH).orderBy(*REGION_MONTH, "rank").select(
+        *REGION_MONTH,
         "rank",
         "good_name",
         F.col("total_sales").cast("decimal(28,2)").alias("total_sales"),
@@ -112,28 +122,17 @@ def top_products_by_region_as_written(sales: DataFrame, shops: DataFrame, n: int
     Each ranked row pairs with the month total of every year in which its
     region has sales in that calendar month; ``total_year`` names the year.
     """
-    ranked = _ranked_with_shares(region_product_month_totals(sales, shops))
-    # Every year's total of the row's region and calendar month, from the same
-    # aggregate: one entry per year, so the list is bounded and the fact is
-    # scanned once.
-    by_month = Window.partitionBy("store_region", "sales_month")
-    year_totals = F.collect_set(F.struct("sales_year", "region_month_total")).over(by_month)
-    paired = (
-        ranked.withColumn("year_totals", year_totals)
-        .where((F.col("rank") <= n) & F.col("store_region").isNotNull())
-        .select("*", F.explode("year_totals").alias("t"))
-    )
-    return paired.select(
-        "store_region",
-        "sales_year",
-        "sales_month",
+    top, months = _top_with_totals(sales, shops, n)
+    paired = top.join(months.withColumnRenamed("sales_year", "total_year"), ["store_region", "sales_month"])
+    return paired.orderBy(*REGION_MONTH, "rank", "total_year").select(
+        *REGION_MONTH,
         "rank",
-        F.col("t.sales_year").alias("total_year"),
+        "total_year",
         "good_name",
         F.col("total_sales").cast("decimal(28,2)").alias("total_sales"),
         percent_of(F.col("total_sales"), F.col("region_year_total")).alias("pct_region_year"),
         percent_of(F.col("total_sales"), F.col("product_total")).alias("pct_product"),
-        percent_of(F.col("total_sales"), F.col("t.region_month_total")).alias("pct_region_month"),
+        percent_of(F.col("total_sales"), F.col("region_month_total")).alias("pct_region_month"),
     )
 
 
@@ -192,27 +191,22 @@ def rank_products_by_region_month(sales: DataFrame, shops: DataFrame) -> DataFra
     base = region_product_month_totals(sales, shops).where(
         F.col("matched") & F.col("store_region").isNotNull()
     )
-    region_month = ["store_region", "sales_year", "sales_month"]
-    return base.select(
-        *region_month,
-        _rank_by_sales(region_month, "good_name").alias("rank"),
-        "good_name",
-        "total_sales",
-    )
+    by_sales = [F.desc_nulls_first("total_sales"), F.asc_nulls_last("good_name")]
+    ranked = rank_with_sum_before(base.select(*REGION_MONTH, "good_name", "total_sales"), REGION_MONTH, by_sales, "total_sales")
+    return ranked.select(*REGION_MONTH, "rank", "good_name", "total_sales")
 
 
 def top_products_by_region_year(sales: DataFrame, shops: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` products per region and calendar year, with their share of the year."""
+    ensure_checkpoint_dir(sales.sparkSession)
     lines = lines_with_region(sales, shops, "sales_date", "good_name", "s_sum").where(
         F.col("matched") & F.col("store_region").isNotNull()
     )
-    agg = lines.groupBy("store_region", _year(), "good_name").agg(money_sum(F.col("s_sum")).alias("total_sales"))
-    region_year = ["store_region", "sales_year"]
-    ranked = agg.withColumn(
-        "year_total", F.sum("total_sales").over(Window.partitionBy(*region_year))
-    ).withColumn("rank", _rank_by_sales(region_year, "good_name"))
-    return ranked.where(F.col("rank") <= n).select(
-        *region_year,
+    agg = lines.groupBy("store_region", _year(), "good_name").agg(money_sum(F.col("s_sum")).alias("total_sales")).checkpoint()
+    totals = agg.groupBy(*REGION_YEAR).agg(F.sum("total_sales").alias("year_total"))
+    top = agg.withColumn("rank", _rank_by_sales(REGION_YEAR, "good_name")).where(F.col("rank") <= n)
+    return top.join(totals, REGION_YEAR).select(
+        *REGION_YEAR,
         "rank",
         "good_name",
         "total_sales",

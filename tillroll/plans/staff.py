@@ -52,7 +52,7 @@ def _hour_rows(first: int, last: int) -> Column:
 def hourly_headcount(
     events: DataFrame, day: str | dt.date, first_hour: int = 9, last_hour: int = 21
 ) -> DataFrame:
-    """Staff present per store at the end of each opening hour of one weekday.
+    """Staff present per store at the end of each opening hour of one weekday, by hour and store.
 
     Stores are all stores of the log, on any date.  The day's events are read
     through a timestamp range, which Parquet min/max statistics can skip on.
@@ -74,6 +74,7 @@ def hourly_headcount(
         filled.where(weekday)
         .select("store_id", _hour_rows(first_hour, last_hour).alias("h"))
         .select(F.col("h.hour").alias("hour"), "store_id", F.col("h.count_employees").alias("count_employees"))
+        .orderBy("hour", "store_id")
     )
 
 
@@ -309,6 +310,35 @@ def revenue_per_staff_hour(sales: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def unstaffed_opening_periods(events: DataFrame, opens: int = 9, closes: int = 22) -> DataFrame:
+    """Periods within opening hours (Monday to Friday) in which no employee was in the store.
+
+    Presences are cut at the opening hours of each day they touch.  A store's
+    presences of a day are taken by start; what lies between the latest end so
+    far and the next start is a gap.  Presences over 24 hours come from missed
+    swipes and are ignored, and so are days without any presence.
+    """
+    at = lambda hour: F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hour))
+    present = (
+        employee_presence_intervals(events)
+        .where(F.timestamp_diff("MICROSECOND", F.col("entry_ts"), F.col("exit_ts")) <= 24 * 3_600_000_000)
+        .withColumn("day", F.explode(F.sequence(F.to_date("entry_ts"), F.to_date("exit_ts"))))
+        .where(F.weekday("day") < 5)
+        .select("store_id", "day", F.greatest("entry_ts", at(opens)).alias("start"), F.least("exit_ts", at(closes)).alias("end"))
+        .where("start < end")
+    )
+    by_start = Window.partitionBy("store_id", "day").orderBy("start", "end")
+    before_first = F.when(F.row_number().over(by_start) == 1, F.struct(at(opens).alias("gap_start"), F.col("start").alias("gap_end")))
+    after = F.struct(
+        F.max("end").over(by_start).alias("gap_start"), F.coalesce(F.lead("start").over(by_start), at(closes)).alias("gap_end")
+    )
+    around = present.select("store_id", F.array(before_first, after).alias("gaps"))
+    gaps = around.select("store_id", F.explode("gaps").alias("gap")).select("store_id", "gap.*")
+    return gaps.where("gap_start < gap_end").select(
+        "store_id", "gap_start", "gap_end", F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end")).cast("long").alias("gap_s")
+    )
+
+
 def shift_lengths_by_store_month(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Presence intervals per store and month of entry: count, median, 90th percentile, longest.
 
@@ -421,6 +451,10 @@ def run_approx_distinct_employees_per_store(spark: SparkSession, data_dir: str)
     return approx_distinct_employees_per_store(_events(spark, data_dir))
 
 
+def run_unstaffed_opening_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unstaffed_opening_periods(_events(spark, data_dir))
+
+
 def run_employee_presence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return employee_presence_intervals(_events(spark, data_dir))
 
@@ -559,6 +593,24 @@ SELECT store_id, employee_id, event_ts AS entry_ts, next_ts AS exit_ts,
 FROM ({_ORDERED}) o WHERE kind = 'entry' AND next_kind = 'exit'
 """
 
+# Cuts each opening day at every start and end of a presence, and joins the pieces that none covers.
+UNSTAFFED_OPENING_PERIODS_SQL = f"""
+WITH i AS (
+  SELECT DISTINCT store_id, event_ts AS a, next_ts AS b FROM ({_ORDERED}) o
+  WHERE kind = 'entry' AND next_kind = 'exit' AND epoch_us(next_ts) - epoch_us(event_ts) <= 86400000000),
+d AS (
+  SELECT store_id, greatest(a, day + INTERVAL 9 HOUR) AS a, least(b, day + INTERVAL 22 HOUR) AS b, day
+  FROM (SELECT store_id, a, b, CAST(unnest([CAST(a AS DATE), CAST(a AS DATE) + 1]) AS TIMESTAMP) AS day FROM i)
+  WHERE isodow(day) < 6 AND greatest(a, day + INTERVAL 9 HOUR) < least(b, day + INTERVAL 22 HOUR)),
+t AS (
+  SELECT store_id, day, a AS t FROM d UNION SELECT store_id, day, b FROM d
+  UNION SELECT store_id, day, day + INTERVAL 9 HOUR FROM d UNION SELECT store_id, day, day + INTERVAL 22 HOUR FROM d),
+p AS (SELECT *, lead(t) OVER (PARTITION BY store_id, day ORDER BY t) AS u FROM t)
+SELECT store_id, t AS gap_start, u AS gap_end, CAST((epoch_us(u) - epoch_us(t)) // 1000000 AS BIGINT) AS gap_s
+FROM p WHERE u IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM d WHERE d.store_id = p.store_id AND d.day = p.day AND d.a <= p.t AND d.b >= p.u)
+"""
+
 UNMATCHED_DOOR_EVENTS_SQL = f"""
 SELECT store_id, employee_id, event_ts,
        CASE WHEN kind = 'entry' THEN 'entry_without_exit' ELSE 'exit_without_entry' END AS kind

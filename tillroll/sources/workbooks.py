@@ -103,6 +103,8 @@ def workbook_cells(data: bytes) -> Iterator[tuple[int, int, str | None, float |
 
 
 def _relative(path: str, root: str) -> str:
+    if not root:
+        return path
     plain = path.removeprefix("file:")
     base = root.removeprefix("file:").rstrip("/") + "/"
     return plain[len(base):] if plain.startswith(base) else posixpath.basename(plain)
@@ -118,8 +120,12 @@ def read_workbook_cells(spark: SparkSession, root: str, glob: str = "*.xlsx") ->
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(root)
-        .select("path", "content")
     )
+    return parse_workbooks(files, root)
+
+
+def parse_workbooks(files: DataFrame, root: str = "") -> DataFrame:
+    """The non-blank cells of workbooks given as ``path`` and ``content``, as ``read_workbook_cells`` returns them."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
@@ -134,4 +140,4 @@ def read_workbook_cells(spark: SparkSession, root: str, glob: str = "*.xlsx") ->
         if rows:
             yield pd.DataFrame(rows, columns=SHEET_CELLS.fieldNames())
 
-    return files.mapInPandas(parse, SHEET_CELLS)
+    return files.select("path", "content").mapInPandas(parse, SHEET_CELLS)

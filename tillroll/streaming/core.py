@@ -4,7 +4,9 @@ Sinks write every micro-batch over a partition named by its batch id.  After a f
 same id and the same input (the file source logs its offsets before the batch
 runs), so the replay replaces its own partition: each input row is written
 exactly once.  Keyed results are upserted into a table bucketed by a hash
-of the key: each batch writes a new version of the buckets it touches.
+of the key: each batch writes a new version of the buckets it touches and then
+records it.  Versions go on counting when a stream starts anew with another
+checkpoint, so the table's keys stay.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.sinks import write_partition, write_partitions
+from tillroll.sources.versions import read_log, record_version, version_for
 
 BATCH_COL = "batch_id"
 
@@ -52,26 +55,42 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 
 BUCKET_COL = "key_bucket"
 SLOT_COL = "slot"
+VERSION_COL = "version"
 
+# Readers of the table's Parquet files pass over folders that begin with an underscore.
+LOG_FOLDER = "_versions"
 
-def upsert_writer(path: str, keys: list[str], schema: T.StructType, buckets: int = 64) -> Callable[[DataFrame, int], None]:
+
+def _stream_id(spark: SparkSession) -> str:
+    """The id of the stream whose batch is being written, which its checkpoint keeps; empty outside streams."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def upsert_writer(
+    path: str, keys: list[str], schema: T.StructType, buckets: int = 64, run: str | None = None
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each batch into a keyed Parquet table.
 
     The table is partitioned into ``buckets`` hash buckets of the key, each
     with two slots.  A batch merges its rows with the newest version of the
     buckets it touches (NULL keys match each other) and writes the result to
-    the other slot, so the version it read stays until the next change.  A
-    batch that was stopped half-way is replayed from versions of earlier
-    batches only and writes over what it had left.
+    the other slot, so the version it read stays until the next change.  The
+    new version counts once it is in the table's log.  A batch that was stopped
+    half-way is replayed from earlier versions only and writes over what it had
+    left.  ``run`` tells a replay from a new stream that counts its batches
+    from 0 again; by default it is the stream's own id.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        source = _stream_id(spark) if run is None else run
+        version = version_for(spark, f"{path}/{LOG_FOLDER}", source, batch_id)
         updates = batch.select(*schema.fieldNames()).withColumn(BUCKET_COL, bucket).persist()
         try:
-            stored = _stored_versions(batch.sparkSession, path, schema).where(F.col(BATCH_COL) < batch_id)
+            stored = _stored_versions(spark, path, schema).where(F.col(VERSION_COL) < version)
             newest = _newest(stored).join(updates.select(BUCKET_COL).distinct(), BUCKET_COL, "left_semi")
-            kept = stored.join(newest, [BUCKET_COL, BATCH_COL, SLOT_COL], "left_semi").alias("e").join(
+            kept = stored.join(newest, [BUCKET_COL, VERSION_COL, SLOT_COL], "left_semi").alias("e").join(
                 updates.alias("u"),
                 [F.col(f"e.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys],
                 "left_anti",
@@ -81,10 +100,11 @@ def upsert_writer(path: str, keys: list[str], schema: T.StructType, buckets: int
             versions = (
                 merged.join(free, BUCKET_COL, "left")
                 .withColumn(SLOT_COL, F.coalesce(SLOT_COL, F.lit(0)))
-                .withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+                .withColumn(VERSION_COL, F.lit(version).cast("long"))
             )
             # One file per bucket.
             write_partitions(versions.repartition(BUCKET_COL), path, [BUCKET_COL, SLOT_COL])
+            record_version(spark, f"{path}/{LOG_FOLDER}", source, batch_id, version)
         finally:
             updates.unpersist()
 
@@ -92,13 +112,13 @@ def upsert_writer(path: str, keys: list[str], schema: T.StructType, buckets: int
 
 
 def _newest(stored: DataFrame) -> DataFrame:
-    """Bucket, batch and slot of each bucket's newest version."""
-    latest = stored.groupBy(BUCKET_COL).agg(F.max(F.struct(BATCH_COL, SLOT_COL)).alias("latest"))
+    """Bucket, version and slot of each bucket's newest version."""
+    latest = stored.groupBy(BUCKET_COL).agg(F.max(F.struct(VERSION_COL, SLOT_COL)).alias("latest"))
     return latest.select(BUCKET_COL, "latest.*")
 
 
 def _stored_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    columns = [T.StructField(BATCH_COL, T.LongType())] + [T.StructField(c, T.IntegerType()) for c in (BUCKET_COL, SLOT_COL)]
+    columns = [T.StructField(VERSION_COL, T.LongType())] + [T.StructField(c, T.IntegerType()) for c in (BUCKET_COL, SLOT_COL)]
     full = T.StructType([*schema.fields, *columns])
     try:
         return spark.read.schema(full).parquet(path)
@@ -110,8 +130,9 @@ def _stored_versions(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def read_upserted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The current rows of a table written by ``upsert_writer``."""
-    stored = _stored_versions(spark, path, schema)
-    return stored.join(_newest(stored), [BUCKET_COL, BATCH_COL, SLOT_COL], "left_semi").select(*schema.fieldNames())
+    last = read_log(spark, f"{path}/{LOG_FOLDER}").agg(F.max(VERSION_COL)).first()[0]
+    stored = _stored_versions(spark, path, schema).where(F.col(VERSION_COL) <= F.lit(last))
+    return stored.join(_newest(stored), [BUCKET_COL, VERSION_COL, SLOT_COL], "left_semi").select(*schema.fieldNames())
 
 
 def run_to_completion(query_builder, checkpoint: str, once: bool = True) -> StreamingQuery:
