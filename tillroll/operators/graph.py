@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.session import ensure_checkpoint_dir
 
+# Edges for each task.  A graph that fits one task needs no shuffles.
+TASK_EDGES = 500_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -16,13 +19,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the tree it is in take the smallest label among its neighbours, and every
     node then points to its parent's parent, so rounds grow with the logarithm
     of the longest chain, not with its length.  Each round is cut off with a
-    reliable checkpoint, so a lost executor repeats one round only.
+    reliable checkpoint, so a lost executor repeats one round only.  The graph
+    is spread over as many tasks as its number of edges needs.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    labels = nodes.select("node", F.col("node").alias("parent"), F.col("node").alias("label")).checkpoint()
+    tasks = 1 + edges.count() // TASK_EDGES
+    ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    both = edges.select(ends.alias("edge")).select("edge.*").coalesce(tasks).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("parent"), F.col("node").alias("label")).coalesce(tasks).checkpoint()
     while True:
         offered = (
             both.join(labels, both.src == labels.node)
@@ -43,6 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = (
             parents.join(above, "parent")
             .select("node", "parent", "label", (F.col("label") != F.col("before")).alias("changed"))
+            .coalesce(tasks)
             .checkpoint()
         )
         if labels.where("changed").isEmpty():
