@@ -31,7 +31,8 @@ def test_fact_scanned_once(spark, data_dir, run):
 
 
 def test_dimension_is_broadcast(spark, data_dir):
-    assert "BroadcastHashJoin" in _plan(sales.run_top_products_by_region(spark, data_dir))
+    tables = read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops")
+    assert "BroadcastHashJoin" in _plan(sales.region_product_month_totals(*tables))
 
 
 def test_day_filter_reaches_the_scan(spark, data_dir):
@@ -65,6 +66,7 @@ def test_no_python_in_plan(spark, data_dir, run):
 def test_product_reports_read_the_fact_for_one_aggregate_only(spark, data_dir, run):
     """All shares and ranks come from the stored aggregate, which takes one scan."""
     tables = read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops")
-    assert _fact_scans(_plan(sales.region_product_month_totals(*tables))) == 1
+    aggregate = _plan(sales.region_product_month_totals(*tables))
+    assert _fact_scans(aggregate) == 1 and not any(node in aggregate for node in PYTHON_NODES)
     plan = _plan(run(spark, data_dir))
     assert _fact_scans(plan) == 0 and "ExistingRDD" in plan
