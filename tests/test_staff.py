@@ -12,6 +12,7 @@ from tillroll.plans import staff
 from tillroll.sources.tables import DOOR_EVENTS
 
 QUERIES = {
+    "working_time_breaches": (staff.run_working_time_breaches, staff.WORKING_TIME_BREACHES_SQL),
     "hourly_headcount": (staff.run_hourly_headcount, staff.HOURLY_HEADCOUNT_SQL),
     "hourly_headcount_all_weekdays": (
         staff.run_hourly_headcount_all_weekdays,
@@ -154,3 +155,23 @@ def test_shift_length_quantiles_within_rank_error(spark, data_dir):
         assert len(h) == row.n_intervals and abs(h.max() - row.max_hours) < 1e-9
         for p, v in ((0.5, row.median_hours), (0.9, row.p90_hours)):
             assert (h < v).mean() - 0.01 <= p <= (h <= v).mean() + 0.01
+
+
+def test_work_without_a_long_rest_is_one_stretch(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2024, 3, day, hour, minute)
+    # Made-up shifts as (employee, entry, exit).
+    shifts = [
+        (1, at(4, 8), at(4, 21)),  # exactly 13 hours
+        (2, at(4, 8), at(4, 21, 1)),
+        (3, at(4, 14), at(4, 22)), (3, at(5, 8, 59), at(5, 12)),  # a minute short of 11 hours between them
+        (4, at(4, 14), at(4, 22)), (4, at(5, 9), at(5, 12)),  # rested enough
+        (5, at(4, 8), at(5, 9)), (5, at(5, 10), at(5, 12)),  # over 24 hours: a missed swipe
+        (6, at(4, 20), at(4, 23)), (6, at(5, 1), at(5, 5)), (6, at(5, 6), at(5, 14)), (6, at(6, 0), at(6, 1)),
+    ]
+    events = [(1, e, ts, kind, ts) for e, start, end in shifts for ts, kind in ((start, "1"), (end, "-1"))]
+    found = staff.working_time_breaches(spark.createDataFrame(events + events[:5], DOOR_EVENTS))
+    assert_same_rows(spark_rows(found), [
+        (1, 2, at(4, 8), at(4, 21, 1), 1, 46_860, 46_860),
+        (1, 3, at(4, 14), at(5, 12), 2, 79_200, 39_660),
+        (1, 6, at(4, 20), at(6, 1), 4, 104_400, 57_600),
+    ])

@@ -11,6 +11,7 @@ from tillroll.plans import catalog, workbooks
 from tillroll.sources.tables import SHEET_CELLS, TEXT_LINES
 
 QUERIES = {
+    "connection_registry": (catalog.run_connection_registry, catalog.CONNECTION_REGISTRY_SQL),
     "extract_tagged_ids": (catalog.run_extract_tagged_ids, catalog.EXTRACT_TAGGED_IDS_SQL),
     "tag_id_frequencies": (catalog.run_tag_id_frequencies, catalog.TAG_ID_FREQUENCIES_SQL),
     "tagged_ids_with_heading": (catalog.run_tagged_ids_with_heading, catalog.TAGGED_IDS_WITH_HEADING_SQL),
@@ -153,3 +154,19 @@ def test_other_tag_names_and_block_shapes(spark):
     cells = spark.createDataFrame([("wb", r, c, t, n) for r, c, t, n in rows], SHEET_CELLS)
     got = spark_rows(workbooks.unpivot_report_blocks(cells, block_rows=5, value_rows=2, suffix_len=2))
     assert_same_rows(got, [("wb", "Ost", "K", "a", "1,0"), ("wb", "Ost", "K", "b", "2,0"), ("wb", "West", "K", "a", "3,0")])
+
+
+def test_registry_joins_listings_of_one_connection(spark):
+    # Made-up catalogs.
+    texts = {
+        "a": ["\t- early - [ID: e1]", "Feeds (Deprecated)", "  north -  [ID: n1 ] [ID: n2]", "  [ID: ]", "Mail", "\tpost - - [ID: p1]"],
+        "b": ["Feeds\r", " north - [ID: n1]", " north - [ID: n1]", "Mail (Deprecated)", " other[ID: p1]"],
+    }
+    lines = [(name, number, text) for name, rows in texts.items() for number, text in enumerate(rows)]
+    assert_same_rows(spark_rows(catalog.connection_registry(spark.createDataFrame(lines, TEXT_LINES))), [
+        (None, "- early", "e1", 1, False, False),
+        ("Feeds", "north", "n1", 2, False, False),
+        ("Feeds", "north", "n2", 1, True, False),
+        ("Mail", "post -", "p1", 1, False, True),
+        ("Mail", "other", "p1", 1, True, True),
+    ])

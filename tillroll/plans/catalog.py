@@ -19,6 +19,9 @@ from tillroll.sources.tables import read_table
 # (file, slice), so one huge file is spread over many tasks.
 HEADING_SLICE_LINES = 4096
 
+# Marks a heading whose connections are no longer to be used.
+DEPRECATED = "(Deprecated)"
+
 
 def extract_tagged_ids(lines: DataFrame, text_col: str = "value", tag: str = "ID") -> DataFrame:
     """One row per ``[ID: ...]`` tag in each line, numbered from 1 within the line.
@@ -59,8 +62,10 @@ def _is_heading(value: Column) -> Column:
     return (text != "") & ~text.rlike(r"^[ \t]")
 
 
-def tagged_ids_with_heading(lines: DataFrame, slice_lines: int = HEADING_SLICE_LINES) -> DataFrame:
-    """Each extracted id with the nearest heading above its line in the same file.
+def tagged_ids_with_heading(
+    lines: DataFrame, slice_lines: int = HEADING_SLICE_LINES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each extracted id with the nearest heading above its line in the same file, and the line's columns ``keep``.
 
     The lookup is an as-of match on line number done in two levels: within a
     slice of ``slice_lines`` lines a window carries the last heading forward;
@@ -71,17 +76,18 @@ def tagged_ids_with_heading(lines: DataFrame, slice_lines: int = HEADING_SLICE_L
     headings = lines.where(_is_heading(F.col("value"))).select(
         "file_name", "line_no", _without_trailing_cr(F.col("value")).alias("heading")
     )
-    matches = extract_tagged_ids(lines.select("file_name", "line_no", "value"))
+    matches = extract_tagged_ids(lines.select("file_name", "line_no", "value", *keep))
     # At equal line numbers a match sorts before the heading, so a heading is
     # only seen by matches on later lines.
     rows = matches.select(
         "file_name", "line_no", "match_pos", "id", F.lit(None).cast("string").alias("heading"),
-        F.lit(0).alias("kind"),
+        F.lit(0).alias("kind"), *keep,
     ).unionByName(
         headings.select(
             "file_name", "line_no", F.lit(None).cast("int").alias("match_pos"),
             F.lit(None).cast("string").alias("id"), "heading", F.lit(1).alias("kind"),
-        )
+        ),
+        allowMissingColumns=True,
     ).withColumn("slice", slice_no)
     w = Window.partitionBy("file_name", "slice").orderBy("line_no", "kind", "match_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -93,7 +99,7 @@ def tagged_ids_with_heading(lines: DataFrame, slice_lines: int = HEADING_SLICE_L
     match_slices = within.select("file_name", "slice").distinct()
     before = _heading_before_slice(match_slices, last_per_slice)
     return within.join(before, ["file_name", "slice"], "left").select(
-        "file_name", "line_no", "match_pos", F.coalesce("near", "before").alias("heading"), "id"
+        "file_name", "line_no", "match_pos", F.coalesce("near", "before").alias("heading"), "id", *keep
     )
 
 
@@ -118,6 +124,29 @@ def _heading_before_slice(match_slices: DataFrame, last_per_slice: DataFrame) ->
     )
 
 
+def connection_registry(lines: DataFrame) -> DataFrame:
+    """One row per connection of all catalogs: its type, name and id, and the number of files that list it.
+
+    The type is the heading above, the name what stands before the line's
+    first tag.  ``deprecated`` tells that every listing is under a heading
+    marked so; ``id_conflict`` that the id also stands for another connection.
+    """
+    bare = lambda text: F.btrim(text, F.lit(" \t"))
+    before_tag = bare(F.regexp_extract("value", f"(?s)^(.*?){TAG_PATTERN}", 1))
+    named = lines.withColumn("name", bare(F.regexp_replace(before_tag, r"-\z", "")))
+    is_deprecated = F.coalesce(F.col("heading").contains(DEPRECATED), F.lit(False))
+    connections = (
+        tagged_ids_with_heading(named, keep=("name",))
+        .select("file_name", "name", bare(F.col("id")).alias("id"), is_deprecated.alias("deprecated"),
+                bare(F.replace("heading", F.lit(DEPRECATED), F.lit(""))).alias("type"))
+        .where("id <> ''")
+        .groupBy("type", "name", "id")
+        .agg(F.countDistinct("file_name").alias("n_files"), F.bool_and("deprecated").alias("deprecated"))
+    )
+    conflicts = connections.groupBy("id").agg((F.count(F.lit(1)) > 1).alias("id_conflict"))
+    return connections.join(conflicts, "id").select("type", "name", "id", "n_files", "deprecated", "id_conflict")
+
+
 def entries_without_tag(lines: DataFrame) -> DataFrame:
     """Indented, non-blank lines that hold no well-formed ID tag."""
     value = F.col("value")
@@ -147,6 +176,10 @@ def run_tagged_ids_with_heading(spark: SparkSession, data_dir: str) -> DataFrame
     return tagged_ids_with_heading(_lines(spark, data_dir))
 
 
+def run_connection_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connection_registry(_lines(spark, data_dir))
+
+
 def run_entries_without_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries_without_tag(_lines(spark, data_dir))
 
@@ -183,6 +216,17 @@ SELECT m.file_name, m.line_no, m.match_pos,
 FROM m
 """
 
+CONNECTION_REGISTRY_SQL = f"""
+WITH t AS (
+  SELECT trim(replace(h.heading, '(Deprecated)', ''), ' ' || chr(9)) AS type, trim(h.id, ' ' || chr(9)) AS id, h.file_name,
+         trim(regexp_replace(trim(regexp_extract(l.value, '(?s)^(.*?){_DUCK_TAG}', 1), ' ' || chr(9)), '-$', ''), ' ' || chr(9)) AS name,
+         coalesce(contains(h.heading, '(Deprecated)'), false) AS deprecated
+  FROM ({TAGGED_IDS_WITH_HEADING_SQL}) h JOIN text_lines l USING (file_name, line_no))
+SELECT type, name, id, count(DISTINCT file_name) AS n_files, bool_and(deprecated) AS deprecated,
+       count(*) OVER (PARTITION BY id) > 1 AS id_conflict
+FROM t WHERE id <> '' GROUP BY type, name, id
+"""
+
 ENTRIES_WITHOUT_TAG_SQL = f"""
 SELECT file_name, line_no, value FROM text_lines
 WHERE regexp_matches(value, '^[ \\t]') AND NOT regexp_matches(value, '^[ \\t]*\\r?$')

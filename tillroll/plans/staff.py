@@ -24,6 +24,9 @@ from tillroll.functions.expressions import ENTRY, EXIT, event_kind, headcount_de
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
+HOUR = 3_600_000_000  # in microseconds
+
+
 def _as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
@@ -310,6 +313,12 @@ def revenue_per_staff_hour(sales: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _likely_presences(events: DataFrame) -> DataFrame:
+    """Presence intervals of at most 24 hours, with their length in ``micros``; longer ones come from missed swipes."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("entry_ts"), F.col("exit_ts"))
+    return employee_presence_intervals(events).withColumn("micros", micros).where(F.col("micros") <= 24 * HOUR)
+
+
 def unstaffed_opening_periods(events: DataFrame, opens: int = 9, closes: int = 22) -> DataFrame:
     """Periods within opening hours (Monday to Friday) in which no employee was in the store.
 
@@ -320,8 +329,7 @@ def unstaffed_opening_periods(events: DataFrame, opens: int = 9, closes: int = 2
     """
     at = lambda hour: F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hour))
     present = (
-        employee_presence_intervals(events)
-        .where(F.timestamp_diff("MICROSECOND", F.col("entry_ts"), F.col("exit_ts")) <= 24 * 3_600_000_000)
+        _likely_presences(events)
         .withColumn("day", F.explode(F.sequence(F.to_date("entry_ts"), F.to_date("exit_ts"))))
         .where(F.weekday("day") < 5)
         .select("store_id", "day", F.greatest("entry_ts", at(opens)).alias("start"), F.least("exit_ts", at(closes)).alias("end"))
@@ -339,6 +347,54 @@ def unstaffed_opening_periods(events: DataFrame, opens: int = 9, closes: int = 2
     )
 
 
+def _stretches(presences: DataFrame, rest_hours: int, *within: str) -> DataFrame:
+    """Presences of an employee joined into stretches that no rest of ``rest_hours`` interrupts, within groups of ``within``."""
+    employee = ["store_id", "employee_id", *within]
+    by_start = Window.partitionBy(*employee).orderBy("stretch_start")
+    rest = F.timestamp_diff("MICROSECOND", F.lag("stretch_end").over(by_start), F.col("stretch_start"))
+    return (
+        presences.withColumn("rested", (rest >= rest_hours * HOUR).cast("int"))
+        .withColumn("stretch", F.coalesce(F.sum("rested").over(by_start), F.lit(0)))
+        .groupBy(*employee, "stretch")
+        .agg(
+            F.min("stretch_start").alias("stretch_start"),
+            F.max("stretch_end").alias("stretch_end"),
+            F.sum("n_presences").alias("n_presences"),
+            F.sum("micros").alias("micros"),
+        )
+        .drop("stretch")
+    )
+
+
+def working_time_breaches(events: DataFrame, longest_hours: int = 13, rest_hours: int = 11) -> DataFrame:
+    """Stretches of work longer than ``longest_hours`` from first entry to last exit.
+
+    A stretch ends with a rest of ``rest_hours`` or more.  Presences are joined
+    within each day of entry first, then across days, so that an employee's
+    history takes a few rows per day when it is put in order.
+    """
+    presences = _likely_presences(events).select(
+        "store_id",
+        "employee_id",
+        F.to_date("entry_ts").alias("day"),
+        F.col("entry_ts").alias("stretch_start"),
+        F.col("exit_ts").alias("stretch_end"),
+        F.lit(1).alias("n_presences"),
+        "micros",
+    )
+    length = F.timestamp_diff("MICROSECOND", F.col("stretch_start"), F.col("stretch_end"))
+    seconds = lambda micros: F.call_function("div", micros, F.lit(1_000_000))
+    return _stretches(_stretches(presences, rest_hours, "day"), rest_hours).where(length > longest_hours * HOUR).select(
+        "store_id",
+        "employee_id",
+        "stretch_start",
+        "stretch_end",
+        "n_presences",
+        seconds(length).alias("stretch_s"),
+        seconds(F.col("micros")).alias("worked_s"),
+    )
+
+
 def shift_lengths_by_store_month(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Presence intervals per store and month of entry: count, median, 90th percentile, longest.
 
@@ -415,6 +471,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "door_events")
 
 
+def run_working_time_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return working_time_breaches(_events(spark, data_dir))
+
+
 def run_hourly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_headcount(_events(spark, data_dir), HEADCOUNT_DAY)
 
@@ -593,6 +653,19 @@ SELECT store_id, employee_id, event_ts AS entry_ts, next_ts AS exit_ts,
 FROM ({_ORDERED}) o WHERE kind = 'entry' AND next_kind = 'exit'
 """
 
+WORKING_TIME_BREACHES_SQL = f"""
+WITH i AS (
+  SELECT store_id, employee_id, event_ts AS a, next_ts AS b FROM ({_ORDERED}) o
+  WHERE kind = 'entry' AND next_kind = 'exit' AND epoch_us(next_ts) - epoch_us(event_ts) <= 86400000000),
+f AS (
+  SELECT *, coalesce(a >= lag(b) OVER (PARTITION BY store_id, employee_id ORDER BY a) + INTERVAL 11 HOUR, true) AS starts FROM i),
+s AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY store_id, employee_id ORDER BY a) AS stretch FROM f)
+SELECT store_id, employee_id, min(a) AS stretch_start, max(b) AS stretch_end, count(*) AS n_presences,
+       CAST((epoch_us(max(b)) - epoch_us(min(a))) // 1000000 AS BIGINT) AS stretch_s,
+       CAST(sum(epoch_us(b) - epoch_us(a)) // 1000000 AS BIGINT) AS worked_s
+FROM s GROUP BY store_id, employee_id, stretch HAVING max(b) > min(a) + INTERVAL 13 HOUR
+"""
+
 # Cuts each opening day at every start and end of a presence, and joins the pieces that none covers.
 UNSTAFFED_OPENING_PERIODS_SQL = f"""
 WITH i AS (
