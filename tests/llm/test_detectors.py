@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,31 @@ def test_addresses_and_numbers_equal_their_patterns():
         assert [s[1:] for s in base if s[0] == "ip"] == hosts
 
 
+def luhn(digits: str) -> bool:
+    total = 0
+    for place, digit in enumerate(reversed(digits)):
+        value = int(digit) * (1 + place % 2)
+        total += value - 9 if value > 9 else value
+    return total % 10 == 0
+
+
+def test_cards_and_phones_equal_their_patterns():
+    # Made-up numbers that pass the check-digit test, cut up and joined to other digits.
+    parts = ["4845168114407329", "4845-1681-1440-7329", "4845 1681 1440 7329", "378282246310005", "+", "+1 ", "+44 20 ", "+49-", "(0)", " ", "-", ".", "12", "0", "5551234", "a", "٣"]
+    draw = random.Random(13)
+    seen = Counter()
+    for _ in range(20_000):
+        text = "".join(draw.choice(parts) for _ in range(draw.randint(1, 12)))
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        cards = [m.span() for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        phones = [m.span() for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+        base = personal_data.detect(text)
+        assert [s[1:] for s in base if s[0] == "card"] == cards
+        assert [s[1:] for s in base if s[0] == "phone"] == phones
+        seen.update(card=len(cards), phone=len(phones))
+    assert min(seen["card"], seen["phone"]) > 1_000
+
+
 @pytest.mark.parametrize("text, kind, found", [
     ("mail john.doe (at) example (dot) com now", "email", "john.doe (at) example (dot) com"),
     ("write to bob at mail dot example dot org", "email", "bob at mail dot example dot org"),
@@ -67,6 +93,11 @@ def test_addresses_and_numbers_equal_their_patterns():
     ("plus 49 170 1234567", "phone", "plus 49 170 1234567"),
     ("+1 415 five five 5 one two 3 4", "phone", "+1 415 five five 5 one two 3 4"),
     ("ask maria at firma dot ch today", "email", "maria at firma dot ch"),
+    ("meet me at home.in the end", None, None),
+    ("they arrive at work.So we left", None, None),
+    ("saw you at noon.no one else", None, None),
+    ("write to maria at firma.in before noon", "email", "maria at firma.in"),
+    ("ask j.doe at firma.in before noon", "email", "j.doe at firma.in"),
     ("look at the dot on it", None, None),
     ("look at the dot in it", None, None),
     ("meet at noon dot dot dot, one two three", None, None),

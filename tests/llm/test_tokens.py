@@ -51,6 +51,8 @@ def test_packing_places_every_id_once(docs, no_docs, word_ids):
         places.sort()
         assert [o for o, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
         assert sum(n for _, n in places) <= packing.SEQUENCE_TOKENS
+    # Pieces share sequences: at most one more than the ids fill.
+    assert len(sequences) <= sum(r.length for r in rows) // packing.SEQUENCE_TOKENS + 2
     assert packing.pack_documents(no_docs, word_tokenizer()).count() == 0
 
 

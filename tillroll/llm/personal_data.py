@@ -100,7 +100,8 @@ TOP_LEVEL = (
 ).split()
 # Bare words count as "at" and "dot" only where they spell out a host under one of these.  "The dot in" and
 # "this.it is" are prose: there, an ending that is also an English word follows "the" or the like.
-_PROSE = r"(?:the|this|that|each|every)(?:\ dot\ |\.)(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|one|online|today|works)\b"
+_WORD_ENDING = r"(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|one|online|today|work|works)\b"
+_PROSE = rf"(?:the|this|that|each|every)(?:\ dot\ |\.){_WORD_ENDING}"
 _HOST = rf"(?!{_PROSE}){_LABEL}(?:{_DOT}{_LABEL}){{0,3}}?{_DOT}(?:{'|'.join(TOP_LEVEL)}|xn--[a-z0-9-]+)\b"
 REWRITES = re.compile(
     rf"""
@@ -112,6 +113,9 @@ REWRITES = re.compile(
     """,
     re.X | re.I,
 )
+# "Meet me at home.in the end" lacks a blank after its full stop.  Such a find counts only behind a word about writing.
+UNSPACED_STOP = re.compile(rf"[a-z]+\ at\ [a-z]+\.{_WORD_ENDING}(?=\ [a-z])", re.I)
+WRITING = re.compile(r"\b(?:e-?mails?|mail|write|writes|contact|address|reach|send|sent)\b", re.I)
 BRACKETED = re.compile(r"[\[({<] ?(?:[aA][tT]|@|[dD][oO][tT]|\.) ?[\])}>]")
 # Characters to rewrite, and letters that match s or i without regard to case but do not become them in lower case.
 ODD_CHARACTERS = re.compile(f"[{''.join(CHARACTERS)}ſıİ]")
@@ -172,6 +176,9 @@ def disguised(text: str, base: list[Span]) -> list[Span]:
         begin = origins[first][0] + (start - starts[first] if first % 2 == 0 else 0)
         finish = origins[last][0] + end - starts[last] if last % 2 == 0 else origins[last][1]
         finish -= len(text[begin:finish]) - len(text[begin:finish].rstrip())
+        stop = UNSPACED_STOP.match(text, begin)
+        if stop and stop.end() == finish and not WRITING.search(text, max(0, begin - 40), begin):
+            continue
         if all(k != kind or finish <= s or e <= begin for k, s, e in base):
             found.append((kind, begin, finish))
     return found
