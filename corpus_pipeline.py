@@ -1,8 +1,9 @@
 """Prepare a document corpus for training a language model.
 
-Each stage reads what the one before it kept, as Parquet.  Texts of low quality go first, by a classifier learned from labels and then by
-rules.  One document of each group of near-duplicates stays.  Secrets are
+Each stage reads what the one before it kept, as Parquet.  Texts of low quality
+go first, by a classifier learned from labels and then by rules.  One document of each group of near-duplicates stays.  Secrets are
 blotted out, and what is left is packed into sequences of equal length.
+Null and empty texts go with the rules at the latest.
 """
 
 from __future__ import annotations
