@@ -124,7 +124,10 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a score of at least THRESHOLD, with all their columns."""
+    """The rows of ``docs`` with a score of at least THRESHOLD, with all their columns.
+
+    Null and empty texts are scored like any other, as texts without words.
+    """
     score = fit_quality(features(text_statistics(docs)), labels)
     return features(with_statistics(docs), "document").where(score >= THRESHOLD).select("document.*")
 

@@ -110,7 +110,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def drop_by_rules(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns; null and empty texts go."""
     return judge(with_statistics(docs), text_statistics(docs)).where("kept").select("document.*")
 
 

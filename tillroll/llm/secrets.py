@@ -92,7 +92,10 @@ def tag_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; all other columns stay, but ``n_chars`` follows."""
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all other columns stay, but ``n_chars`` follows.
+
+    Null and empty texts hold no secret and stay as they are.
+    """
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
