@@ -58,8 +58,10 @@ def segment_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split a string column into blocks: (first row, bytes, row offsets in them).
 
-    Null texts count as empty.
+    Null texts count as empty.  Memory that Arrow keeps of earlier batches goes
+    back to the system first: all workers of a machine share it.
     """
+    pa.default_memory_pool().release_unused()
     if texts.null_count:
         texts = texts.fill_null("")
     wide = pa.types.is_large_string(texts.type)
