@@ -51,3 +51,11 @@ def test_republishing_keeps_the_table_and_drops_days_that_are_gone(spark, data_d
     publish.publish_clean_sales(sales.where(sales.sales_date != day), shops, path)
     left = spark_rows(publish.read_clean_sales(spark, path))
     assert left and day not in {r[1] for r in left}
+
+
+def test_rejected_lines_are_found_before_lines_are_moved(spark, data_dir):
+    lines = publish.clean_sales(read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops"))
+    plan = publish.rejected(lines)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "check_num" in line]
+    assert len(moved) == 1  # to find copies
+    assert "Filter CASE WHEN" in plan[plan.index(moved[0]) :]

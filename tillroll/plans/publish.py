@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.audits import text_length
 from tillroll.plans.loads import NAME_LIMIT, REASON, accepted, rejected
-from tillroll.session import run_folder
+from tillroll.session import ensure_checkpoint_dir, run_folder
 from tillroll.sources.tables import RECEIPT_LINES, read_table
 from tillroll.sources.versions import current_folder, publish_tables
 
+# Spellings of products up to which every task gets them all.
+BROADCAST_SPELLINGS = 100_000
+
 
 def cleaned(text: Column) -> Column:
     """A label without white space at its ends, each run inside turned into one blank; no-break blanks included."""
@@ -18,38 +21,42 @@ def cleaned(text: Column) -> Column:
 
 
 def usual_spellings(rows: DataFrame, column: str) -> DataFrame:
-    """(key, label): for labels equal in lower case, the cleaned spelling that most rows have.
+    """(spelling, label): for every text in ``column``, the cleaned spelling that most rows of its label have.
 
-    Ties take the spelling that comes last in code-point order.
+    Cleaned texts that are equal in lower case are one label.  Ties take the
+    spelling that comes last in code-point order.
     """
-    votes = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).select(cleaned(F.col(column)).alias("label"), "n")
-    return (
-        votes.where("label is not null").groupBy("label").agg(F.sum("n").alias("n"))
-        .groupBy(F.lower("label").alias("key")).agg(F.max(F.struct("n", "label"))["label"].alias("label"))
-    )
+    votes = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
+    votes = votes.withColumn("label", cleaned(F.col("spelling"))).withColumn("key", F.lower("label"))
+    votes = votes.withColumn("n", F.sum("n").over(Window.partitionBy("key", "label")))
+    usual = F.max(F.struct("n", "label")).over(Window.partitionBy("key"))["label"]
+    return votes.select("spelling", usual.alias("label"))
 
 
 def clean_sales(sales: DataFrame, shops: DataFrame) -> DataFrame:
     """Every distinct sales line with its product's and region's usual spelling and a reject reason, NULL for good lines.
 
     Lines equal in every column are copies and count once.  Rejected: lines of
-    unknown stores, and product labels of more than 50 characters.
+    unknown stores, and product labels of more than 50 characters.  The reason
+    is known before copies are looked for, so a reader of the good or the
+    rejected lines moves only those.
     """
-    products = usual_spellings(sales, "good_name").select(F.col("key").alias("product_key"), F.col("label").alias("product_name"))
-    regions = usual_spellings(shops, "store_region").select("key", F.col("label").alias("region_label"))
-    stores = (
-        shops.select("store_id", F.lower(cleaned(F.col("store_region"))).alias("key")).join(regions, "key", "left")
-        .select("store_id", F.col("region_label").alias("store_region"), F.lit(True).alias("known"))
-    )
+    ensure_checkpoint_dir(sales.sparkSession)
+    products = usual_spellings(sales, "good_name").select(F.col("spelling").alias("good_name"), F.col("label").alias("product_name")).checkpoint()
+    if products.count() <= BROADCAST_SPELLINGS:
+        products = F.broadcast(products)
+    regions = usual_spellings(shops, "store_region").withColumnRenamed("spelling", "store_region")
+    stores = shops.select("store_id", "store_region").join(regions, "store_region", "left").select("store_id", F.col("label").alias("store_region"))
+    known = shops.select("store_id", F.lit(True).alias("known")).distinct()
     reason = F.when(F.col("known").isNull(), "unknown_store").when(text_length(F.col("product_name")) > NAME_LIMIT, "good_name_too_long")
     return (
-        sales.select(*RECEIPT_LINES.fieldNames()).distinct()
-        .withColumn("product_key", F.lower(cleaned(F.col("good_name"))))
-        .join(products, "product_key", "left")
+        sales.select(*RECEIPT_LINES.fieldNames())
+        .join(products, "good_name", "left")
+        .join(known, "store_id", "left")
+        .select(*RECEIPT_LINES.fieldNames(), "product_name", reason.alias(REASON))
+        .distinct()
         .join(stores, "store_id", "left")
-        .select(
-            "check_num", "sales_date", "store_id", "store_region", "product_name", "s_count", "s_sum", "loaded_at", reason.alias(REASON)
-        )
+        .select("check_num", "sales_date", "store_id", "store_region", "product_name", "s_count", "s_sum", "loaded_at", REASON)
     )
 
 
