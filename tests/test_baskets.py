@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from compare import assert_matches_sql, assert_same_rows, spark_rows
 
+from tillroll.operators.baskets import baskets_of_linked_items, without_rare_items
 from tillroll.plans import baskets
 from tillroll.sources.tables import RECEIPT_LINES
 
@@ -148,3 +149,13 @@ def test_item_sets_and_rules_match_apriori_on_tables(spark, data_dir):
             if conf >= 0.2:
                 rules.append((ante, y, c, c / n, conf, conf / (frequent[(y,)] / n)))
     assert_same_rows(spark_rows(baskets.association_rules(sales)), rules)
+
+
+def test_larger_sets_are_searched_only_where_products_are_linked(spark):
+    # Made-up baskets: a, b and c are bought together; the others share one frequent pair at most.
+    rows = [(["a", "b", "c", "x"],), (["a", "b", "c"],), (["a", "b", "y", "z"],), (["x", "y", "z"],), (["a"],), ([],)]
+    baskets = spark.createDataFrame(rows, "items array<string>")
+    pairs = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("y", "z")], "a string, b string")
+    assert [r["items"] for r in baskets_of_linked_items(baskets, pairs).collect()] == [["a", "b", "c"]] * 2
+    short = without_rare_items(baskets, spark.createDataFrame([("a",), ("b",)], "item string"), longest=3)
+    assert sorted(r["items"] for r in short.collect()) == [[], ["a"], ["a", "b"], ["a", "b"], ["a", "b", "c"], ["x", "y", "z"]]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 RECEIPT_KEY = ["check_num", "sales_date", "store_id"]
 
+# Items of a basket up to which all its pairs are listed, rare items included.
+LONG_BASKET = 50
+
 
 def receipt_baskets(sales: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per receipt with its distinct non-null products, sorted.
@@ -50,6 +53,35 @@ def pair_counts(baskets: DataFrame, min_receipts: int) -> DataFrame:
     )
 
 
+def without_rare_items(baskets: DataFrame, frequent: DataFrame, longest: int = LONG_BASKET) -> DataFrame:
+    """Baskets of more than ``longest`` items reduced to those in ``frequent`` (``item``), so that their pairs stay few."""
+    listed = frequent.agg(F.collect_list("item").alias("listed"))  # one row
+    long = baskets.where(F.size("items") > longest).crossJoin(F.broadcast(listed))
+    return baskets.where(F.size("items") <= longest).unionByName(long.select(F.array_intersect("items", "listed").alias("items")))
+
+
+def pairs_held(baskets: DataFrame, *keep: str) -> DataFrame:
+    """(``keep``, a, b): one row for every pair in every basket, ``a`` before ``b``; no basket's pairs are held at once."""
+    first = baskets.where(F.size("items") >= 2).select(*keep, "items", F.posexplode("items").alias("at", "a"))
+    return first.where(F.col("at") < F.size("items") - 1).select(
+        *keep, "a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b")
+    )
+
+
+def baskets_of_linked_items(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What can hold a frequent set of three or more: each basket's items that are in two or more of its frequent ``pairs`` (a, b).
+
+    In a frequent set every two items are a frequent pair, so no such set
+    loses a basket.  Baskets with fewer than three such items are left out.
+    """
+    numbered = baskets.where(F.size("items") >= 3).select(F.monotonically_increasing_id().alias("basket"), "items")
+    held = pairs_held(numbered, "basket").join(pairs.select("a", "b"), ["a", "b"])
+    ends = held.groupBy("basket").agg(F.flatten(F.collect_list(F.array("a", "b"))).alias("ends")).where(F.size("ends") >= 6)
+    # In sorted order, an item that is there twice equals its neighbour.
+    twice = F.filter("ends", lambda x, i: (i > 0) & (x == F.get(F.col("ends"), i - 1)))
+    return ends.select(F.sort_array("ends").alias("ends")).select(F.array_distinct(twice).alias("items")).where(F.size("items") >= 3)
+
+
 def item_counts(baskets: DataFrame) -> DataFrame:
     """Receipts holding each product."""
     return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(

@@ -9,12 +9,22 @@ window runs over raw lines and no receipt is joined to itself.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import money_sum
-from tillroll.operators.baskets import item_counts, pair_counts, receipt_baskets
+from tillroll.operators.baskets import (
+    RECEIPT_KEY,
+    baskets_of_linked_items,
+    item_counts,
+    pair_counts,
+    pairs_held,
+    receipt_baskets,
+    without_rare_items,
+)
 from tillroll.operators.graph import connected_components
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
@@ -25,6 +35,9 @@ PRODUCT_B = "Honey Миборск 1 л"
 
 _MONEY = "decimal(28,2)"
 
+# Rows of products or frequent pairs up to which every task gets them all.
+BROADCAST_ROWS = 100_000
+
 
 def _basket_split(
     sales: DataFrame, product_a: str, product_b: str, periods: list[str], as_written: bool
@@ -178,26 +191,51 @@ def product_pair_co_occurrence(sales: DataFrame, min_receipts: int = 20) -> Data
     )
 
 
+def _for_joins(rows: DataFrame) -> DataFrame:
+    """``rows``, stored; every task gets them all if they are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def frequent_product_sets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     """All product sets held by at least ``min_support`` of receipts, any size.
 
-    Uses Spark ML's parallel FP-Growth over the receipt baskets, which counts
-    a set only where its subsets are frequent and never enumerates the sets of
-    a receipt.  Receipts without products count in N.  The baskets and the
-    resulting sets are checkpointed: FP-Growth passes over its input several
-    times and its result is a lazy computation that would otherwise rerun
-    from the fact table for every use.
+    Single products and pairs are counted directly.  Larger sets come from
+    Spark ML's parallel FP-Growth, over the few receipts that can hold one:
+    its trees grow with the receipts it reads.  Products are numbers until the
+    sets are found.  Receipts without products count in N.  What is read
+    several times is checkpointed.
     """
     ensure_checkpoint_dir(sales.sparkSession)
-    baskets = receipt_baskets(sales).select("items").checkpoint()
+    names = sales.where(F.col("good_name").isNotNull()).select("good_name").distinct()
+    names = _for_joins(names.select("good_name", F.monotonically_increasing_id().alias("item")))
+    numbered = sales.join(names, "good_name", "left").select(*RECEIPT_KEY, F.col("item").alias("good_name"))
+    baskets = receipt_baskets(numbered).select("items").checkpoint()
     n_receipts = baskets.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").alias("size"),
-        F.col("freq").alias("n_receipts"),
-        (F.col("freq") / F.lit(n_receipts)).alias("support"),
-    ).checkpoint()
+    least = math.ceil(min_support * n_receipts)
+    singles = item_counts(baskets).where(F.col("n_item") >= least).checkpoint()
+    baskets = without_rare_items(baskets, singles)
+    pairs = _for_joins(pairs_held(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least))
+    sets = singles.select(F.array("item").alias("items"), F.col("n_item").alias("freq")).unionByName(
+        pairs.select(F.array("a", "b").alias("items"), "freq")
+    )
+    linked = baskets_of_linked_items(baskets, pairs).checkpoint()
+    n_linked = linked.count()
+    if n_linked >= max(least, 1):
+        # Half a receipt less, so that rounding can't raise the least count.
+        model = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0) / n_linked, minConfidence=1.0).fit(linked)
+        sets = sets.unionByName(model.freqItemsets.where(F.size("items") >= 3))
+    named = sets.select("items", "freq", F.explode("items").alias("item")).join(names, "item")
+    return (
+        named.groupBy("items", "freq").agg(F.array_sort(F.collect_list("good_name")).alias("named"))
+        .select(
+            F.col("named").alias("items"),
+            F.size("named").alias("size"),
+            F.col("freq").alias("n_receipts"),
+            (F.col("freq") / F.lit(n_receipts)).alias("support"),
+        )
+        .checkpoint()
+    )
 
 
 def association_rules(
