@@ -159,3 +159,13 @@ def test_larger_sets_are_searched_only_where_products_are_linked(spark):
     assert [r["items"] for r in baskets_of_linked_items(baskets, pairs).collect()] == [["a", "b", "c"]] * 2
     short = without_rare_items(baskets, spark.createDataFrame([("a",), ("b",)], "item string"), longest=3)
     assert sorted(r["items"] for r in short.collect()) == [[], ["a"], ["a", "b"], ["a", "b"], ["a", "b", "c"], ["x", "y", "z"]]
+
+
+def test_larger_sets_are_searched_without_shuffling_baskets_again(spark):
+    # Made-up baskets: all of a, b, c and d are linked, so each of the first two starts a row.
+    baskets = spark.createDataFrame([(["a", "b", "c", "d"],), (["b", "c", "d", "e"],), (["a", "c"],)], "items array<string>")
+    pairs = spark.createDataFrame(list(itertools.combinations("abcd", 2)), "a string, b string")
+    linked = baskets_of_linked_items(baskets, pairs)
+    rows = sorted((r["items"][0], sorted(r["items"][1:])) for r in linked.collect())
+    assert rows == [("a", ["b", "c", "d"]), ("b", ["c", "d"]), ("b", ["c", "d"])]
+    assert "Exchange hashpartitioning" not in linked._jdf.queryExecution().executedPlan().toString()

@@ -10,6 +10,9 @@ RECEIPT_KEY = ["check_num", "sales_date", "store_id"]
 # Items of a basket up to which all its pairs are listed, rare items included.
 LONG_BASKET = 50
 
+# Rows of products or frequent pairs up to which every task gets them all.
+BROADCAST_ROWS = 100_000
+
 
 def receipt_baskets(sales: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per receipt with its distinct non-null products, sorted.
@@ -19,7 +22,7 @@ def receipt_baskets(sales: DataFrame, key: list[str] | None = None) -> DataFrame
     Receipts whose lines all lack a product get an empty basket.
     """
     key = key or RECEIPT_KEY
-    return sales.groupBy(*key).agg(F.array_sort(F.collect_set("good_name")).alias("items"))
+    return sales.groupBy(*key).agg(F.sort_array(F.collect_set("good_name")).alias("items"))
 
 
 def item_pairs(items: Column) -> Column:
@@ -68,18 +71,30 @@ def pairs_held(baskets: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def stored_for_joins(rows: DataFrame, size: Column | None = None) -> DataFrame:
+    """``rows``, stored; every task gets them all if they are few.  ``size`` says for how many a row counts."""
+    rows = rows.checkpoint()
+    total = rows.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(rows) if total <= BROADCAST_ROWS else rows
+
+
 def baskets_of_linked_items(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """What can hold a frequent set of three or more: each basket's items that are in two or more of its frequent ``pairs`` (a, b).
+    """What can hold a frequent set of three or more: an item of a basket, then all later ones that are in frequent ``pairs`` (a, b) with it.
 
-    In a frequent set every two items are a frequent pair, so no such set
-    loses a basket.  Baskets with fewer than three such items are left out.
+    In a frequent set every two items are a frequent pair.  So each basket
+    that holds the set gives one row that starts with the set's first item and
+    holds the others.  Rows of fewer than three items are left out.
     """
-    numbered = baskets.where(F.size("items") >= 3).select(F.monotonically_increasing_id().alias("basket"), "items")
-    held = pairs_held(numbered, "basket").join(pairs.select("a", "b"), ["a", "b"])
-    ends = held.groupBy("basket").agg(F.flatten(F.collect_list(F.array("a", "b"))).alias("ends")).where(F.size("ends") >= 6)
-    # In sorted order, an item that is there twice equals its neighbour.
-    twice = F.filter("ends", lambda x, i: (i > 0) & (x == F.get(F.col("ends"), i - 1)))
-    return ends.select(F.sort_array("ends").alias("ends")).select(F.array_distinct(twice).alias("items")).where(F.size("items") >= 3)
+    linked = pairs.groupBy("a").agg(F.collect_set("b").alias("linked")).where(F.size("linked") >= 2)
+    first = baskets.where(F.size("items") >= 3).select("items", F.posexplode("items").alias("at", "a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return (
+        first.where(F.col("at") < F.size("items") - 2)
+        .join(stored_for_joins(linked, F.size("linked")), "a")
+        .select("a", F.array_intersect(later, "linked").alias("others"))
+        .where(F.size("others") >= 2)
+        .select(F.concat(F.array("a"), "others").alias("items"))
+    )
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tillroll.operators.baskets import (
     pair_counts,
     pairs_held,
     receipt_baskets,
+    stored_for_joins,
     without_rare_items,
 )
 from tillroll.operators.graph import connected_components
@@ -35,9 +36,6 @@ PRODUCT_B = "Honey Миборск 1 л"
 
 _MONEY = "decimal(28,2)"
 
-# Rows of products or frequent pairs up to which every task gets them all.
-BROADCAST_ROWS = 100_000
-
 
 def _basket_split(
     sales: DataFrame, product_a: str, product_b: str, periods: list[str], as_written: bool
@@ -191,40 +189,38 @@ def product_pair_co_occurrence(sales: DataFrame, min_receipts: int = 20) -> Data
     )
 
 
-def _for_joins(rows: DataFrame) -> DataFrame:
-    """``rows``, stored; every task gets them all if they are few."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def frequent_product_sets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     """All product sets held by at least ``min_support`` of receipts, any size.
 
     Single products and pairs are counted directly.  Larger sets come from
-    Spark ML's parallel FP-Growth, over the few receipts that can hold one:
-    its trees grow with the receipts it reads.  Products are numbers until the
-    sets are found.  Receipts without products count in N.  What is read
-    several times is checkpointed.
+    Spark ML's parallel FP-Growth, over the pairs that a product forms with
+    later ones of its receipt: pairs with the same first product make a larger
+    set.  Products are numbers until the sets are found, the rarest first, so
+    that few products have many later ones.  Receipts without products count
+    in N.  What is read several times is checkpointed.
     """
     ensure_checkpoint_dir(sales.sparkSession)
-    names = sales.where(F.col("good_name").isNotNull()).select("good_name").distinct()
-    names = _for_joins(names.select("good_name", F.monotonically_increasing_id().alias("item")))
+    names = sales.where(F.col("good_name").isNotNull()).groupBy("good_name").count().orderBy("count")
+    names = stored_for_joins(names.select("good_name", F.monotonically_increasing_id().alias("item")))
     numbered = sales.join(names, "good_name", "left").select(*RECEIPT_KEY, F.col("item").alias("good_name"))
     baskets = receipt_baskets(numbered).select("items").checkpoint()
     n_receipts = baskets.count()
     least = math.ceil(min_support * n_receipts)
     singles = item_counts(baskets).where(F.col("n_item") >= least).checkpoint()
     baskets = without_rare_items(baskets, singles)
-    pairs = _for_joins(pairs_held(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least))
+    pairs = stored_for_joins(pairs_held(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least))
     sets = singles.select(F.array("item").alias("items"), F.col("n_item").alias("freq")).unionByName(
         pairs.select(F.array("a", "b").alias("items"), "freq")
     )
-    linked = baskets_of_linked_items(baskets, pairs).checkpoint()
+    linked = baskets_of_linked_items(baskets, pairs)
+    others = F.slice("items", 2, F.size("items"))
+    linked = linked.select(F.transform(others, lambda b: F.struct(F.col("items")[0].alias("a"), b.alias("b"))).alias("items")).checkpoint()
     n_linked = linked.count()
     if n_linked >= max(least, 1):
         # Half a receipt less, so that rounding can't raise the least count.
         model = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0) / n_linked, minConfidence=1.0).fit(linked)
-        sets = sets.unionByName(model.freqItemsets.where(F.size("items") >= 3))
+        larger = model.freqItemsets.where(F.size("items") >= 2)
+        sets = sets.unionByName(larger.select(F.concat(F.array(F.col("items")[0]["a"]), F.col("items")["b"]).alias("items"), "freq"))
     named = sets.select("items", "freq", F.explode("items").alias("item")).join(names, "item")
     return (
         named.groupBy("items", "freq").agg(F.array_sort(F.collect_list("good_name")).alias("named"))
