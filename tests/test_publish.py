@@ -59,3 +59,23 @@ def test_rejected_lines_are_found_before_lines_are_moved(spark, data_dir):
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "check_num" in line]
     assert len(moved) == 1  # to find copies
     assert "Filter CASE WHEN" in plan[plan.index(moved[0]) :]
+
+
+def test_lines_are_moved_before_copies_are_dropped(spark, data_dir):
+    lines = publish.clean_sales(read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops"))
+    plan = publish.accepted(lines)._jdf.queryExecution().executedPlan().toString().splitlines()
+    moved = next(k for k, line in enumerate(plan) if "Exchange hashpartitioning(check_num" in line)
+    compared = [k for k, line in enumerate(plan) if "Aggregate(key" in line and "check_num" in line]
+    assert compared and max(compared) < moved  # the plan is read from below
+    assert all("SortAggregate" in plan[k] for k in compared)
+
+
+def test_only_lines_equal_in_every_column_are_copies(spark):
+    line = (1, DAY, 1, "Rye", 1, Decimal("2.00"), LOADED)
+    blank = (1, DAY, 1, None, None, None, LOADED)
+    others = [(*line[:3], "rye", *line[4:]), (*line[:4], None, *line[5:]), (*line[:6], LOADED + dt.timedelta(days=1))]
+    sales = spark.createDataFrame([line, line, blank, *others, blank, line], RECEIPT_LINES).repartition(4)
+    shops = spark.createDataFrame([(1, "a", "North")], SHOPS)
+    found = spark_rows(publish.accepted(publish.clean_sales(sales, shops)))
+    label = lambda row: (*row[:3], "North", row[3] and "Rye", *row[4:])
+    assert_same_rows(found, [label(row) for row in (line, blank, *others)])

publish_clean_sales: move sales lines before dropping copies

Symptom: Publishing the sales table spilled to disk, since each task that read sales lines kept nearly all of them in memory to look for copies.
Evidence: On 55.6 million lines (0.85 GB, local run, 6 cores) the reading stage spilled 1,956 MB and a task held up to 740 MB, yet only 1.6 % of the lines were dropped there.
Fix: Lines are moved first, spread by all their columns; copies are then dropped from sorted lines as they pass.
Effect: at 1 GB of input CPU 948 -> 782 s, shuffle 4.92 -> 4.79 GB, spill 2.21 -> 0.00 GB, read 2.37 -> 2.34 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 3786 -> 3295 s, shuffle 29.39 -> 28.72 GB, spill 13.27 -> 0.00 GB, read 14.63 -> 14.50 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 973 -> 302 MB; with hot keys, at 1 GB of input CPU 843 -> 900 s, shuffle 4.73 -> 4.64 GB, spill 2.16 -> 0.00 GB, read 2.34 -> 2.31 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -39,7 +39,12 @@ def clean_sales(sales: DataFrame, shops: DataFrame) -> DataFrame:
     Lines equal in every column are copies and count once.  Rejected: lines of
     unknown stores, and product labels of more than 50 characters.  The reason
     is known before copies are looked for, so a reader of the good or the
-    rejected lines moves only those.
+    rejected lines moves only those.  Few lines have copies, so lines are moved
+    first and copies dropped afterwards: looking for copies before would hold
+    nearly all of a task's lines in memory and save next to nothing.  Copies
+    have the same ``product_name``, so it is no key; as a text that is carried
+    along, it makes Spark sort the lines and drop copies as they pass, without
+    a hash table of them all.
     """
     ensure_checkpoint_dir(sales.sparkSession)
     products = usual_spellings(sales, "good_name").select(F.col("spelling").alias("good_name"), F.col("label").alias("product_name")).checkpoint()
@@ -54,7 +59,8 @@ def clean_sales(sales: DataFrame, shops: DataFrame) -> DataFrame:
         .join(products, "good_name", "left")
         .join(known, "store_id", "left")
         .select(*RECEIPT_LINES.fieldNames(), "product_name", reason.alias(REASON))
-        .distinct()
+        .repartition(*RECEIPT_LINES.fieldNames())
+        .dropDuplicates([*RECEIPT_LINES.fieldNames(), REASON])
         .join(stores, "store_id", "left")
         .select("check_num", "sales_date", "store_id", "store_region", "product_name", "s_count", "s_sum", "loaded_at", REASON)
     )
