@@ -10,7 +10,7 @@ from compare import assert_matches_sql, assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from tillroll.plans import sales
-from tillroll.sources.tables import RECEIPT_LINES, SHOPS
+from tillroll.sources.tables import RECEIPT_LINES, SHOPS, read_table
 
 QUERIES = {
     "top_products_by_region": (sales.run_top_products_by_region, sales.TOP_PRODUCTS_BY_REGION_SQL),
@@ -131,3 +131,18 @@ def test_publish_replaces_only_present_days(spark, workdir):
     sales.publish_enriched_sales(sales.enrich_receipt_lines(second, shops), path)
     got = sorted((r.check_num, str(r.sales_date)) for r in spark.read.parquet(path).collect())
     assert got == [(1, "2024-01-01"), (3, "2024-01-02")]
+
+
+def test_receipts_count_each_product_once(spark):
+    lines = [
+        (1, "2024-01-01", 1, "A", "1.00"), (1, "2024-01-01", 1, "A", "1.00"), (1, "2024-01-01", 1, "a", None), (1, "2024-01-01", 1, None, "2.00"),
+        (1, "2024-01-01", None, None, None), (1, "2024-01-01", None, None, None), (1, "2024-01-02", 1, "A", "3.00"),
+    ]
+    found = sales.receipt_totals(_sales(spark, lines).repartition(4)).select("sales_date", "store_id", "n_lines", "n_products", "total_sales")
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert_same_rows(spark_rows(found), [(first, 1, 4, 2, Decimal("4.00")), (first, None, 2, 0, None), (second, 1, 1, 1, Decimal("3.00"))])
+
+
+def test_receipt_lines_are_moved_before_they_are_added_up(spark, data_dir):
+    plan = sales.receipt_totals(read_table(spark, data_dir, "receipt_lines"))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]  # the plan is read from below

receipt_totals: count products without holding all lines of a task

Symptom: Totals per receipt spilled to disk, since each task that read sales lines first added them up by receipt and product, and nearly every line was a group of its own.
Evidence: On 55.6 million lines (0.85 GB, local run, 6 cores) the reading stage spilled 1,717 MB and a task held up to 671 MB, to turn 55.6 million rows into 53.2 million.
Fix: Lines are moved as they are, spread by receipt and product; each product is counted at its first line in the receipt.
Effect: at 1 GB of input CPU 628 -> 396 s, shuffle 3.68 -> 3.19 GB, spill 1.96 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 738 -> 537 MB; at 6 GB of input CPU 2767 -> 1748 s, shuffle 22.31 -> 19.48 GB, spill 11.74 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 572 -> 426 s, shuffle 3.54 -> 3.11 GB, spill 1.91 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 738 -> 537 MB.

@@ -315,10 +315,17 @@ RECEIPT_KEY = ["check_num", "sales_date", "store_id"]
 
 
 def receipt_totals(sales: DataFrame) -> DataFrame:
-    """One row per receipt (check number, day and store): lines, products, units, amount."""
-    return sales.groupBy(*RECEIPT_KEY).agg(
+    """One row per receipt (check number, day and store): lines, products, units, amount.
+
+    A product counts at the first of its lines in the receipt.  Most lines are
+    the only one of their product, so lines are moved as they are: adding them
+    up before would hold nearly all of a task's lines in memory and save none.
+    """
+    product = Window.partitionBy(*RECEIPT_KEY, "good_name").orderBy("good_name")
+    lines = sales.withColumn("first_of_product", F.col("good_name").isNotNull() & (F.row_number().over(product) == 1))
+    return lines.groupBy(*RECEIPT_KEY).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.countDistinct("good_name").alias("n_products"),
+        F.count_if("first_of_product").alias("n_products"),
         F.sum("s_count").cast("long").alias("units"),
         money_sum(F.col("s_sum")).alias("total_sales"),
     )
