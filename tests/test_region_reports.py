@@ -9,8 +9,9 @@ from pathlib import Path
 
 from compare import assert_matches_sql, assert_same_rows, spark_rows
 
-from tillroll.plans import region_reports, restatements
-from tillroll.sources.tables import RECEIPT_LINES, SHOPS
+from tillroll.plans import publish, region_reports, restatements
+from tillroll.plans.loads import accepted
+from tillroll.sources.tables import RECEIPT_LINES, SHOPS, read_table
 
 CLEAN = "sales_date date, store_region string, store_id long, product_name string, s_sum decimal(18,2)"
 
@@ -41,6 +42,15 @@ def test_report_lines_stand_in_reading_order_in_one_file_per_region(spark, workd
     ]
 
 
+def test_lines_of_reports_are_moved_before_copies_are_dropped(spark, data_dir):
+    clean = accepted(publish.clean_sales(read_table(spark, data_dir, "receipt_lines"), read_table(spark, data_dir, "shops")))
+    totals = clean.where("store_region is not null").groupBy("store_region", "store_id", "product_name").sum("s_sum")
+    plan = totals._jdf.queryExecution().executedPlan().toString().splitlines()
+    moved = next(k for k, line in enumerate(plan) if "Exchange hashpartitioning(check_num" in line)
+    compared = [k for k, line in enumerate(plan) if "Aggregate(key" in line and "check_num" in line]
+    assert compared and max(compared) < moved  # the plan is read from below
+
+
 def test_restatements_match_expected_sql(spark, data_dir, duck_views):
     found = restatements.run_monthly_revenue_restatements(spark, data_dir)
     assert_matches_sql(found, duck_views(data_dir), restatements.MONTHLY_REVENUE_RESTATEMENTS_SQL)
